@@ -235,3 +235,61 @@ SELECT plan, count(*) AS n_customers, count(*) FILTER (WHERE is_churned) AS n_ch
   (count(*) FILTER (WHERE is_churned)) / count(*) AS churn_rate
 FROM cur JOIN churn USING (customer_id) GROUP BY plan
 """
+
+_Q = "lower(question)"
+_ANALYTICAL = ["total revenue in", "highest revenue", "max revenue", "which year", "how many",
+               "top customer", "highest contributor"]
+_CITY_LIST = ["all cities", "list cities", "show cities"]
+
+
+def _any(phrases):
+    return " OR ".join(f"contains({_Q}, '{p}')" for p in phrases)
+
+
+QUESTION_INTENTS_SQL = f"""
+SELECT question_id, CASE WHEN question IS NULL THEN NULL
+  WHEN {_any(_ANALYTICAL + _CITY_LIST)} THEN 'ANALYTICAL' ELSE 'RAG' END AS intent
+FROM questions
+"""
+
+QUESTION_INTENTS_COMPAT_SQL = f"""
+SELECT question_id, CASE WHEN question IS NULL THEN NULL
+  WHEN {_any(_ANALYTICAL)} THEN 'ANALYTICAL' ELSE 'RAG' END AS intent
+FROM questions
+"""
+
+QUESTION_SLOTS_SQL = f"""
+WITH q AS (
+  SELECT question_id, {_Q} AS q,
+    TRY_CAST(NULLIF(regexp_extract({_Q}, '(^|[^0-9])([0-9]{{4}})([^0-9]|$)', 2), '') AS INTEGER) AS year
+  FROM questions
+), s AS (
+  SELECT *, CASE WHEN contains(q, 'upgrade') THEN 'upgrade'
+                 WHEN contains(q, 'downgrade') THEN 'downgrade' END AS direction,
+    list_filter(['silver', 'gold', 'platinum'], lambda p: contains(q, p)) AS plans
+  FROM q
+)
+SELECT question_id,
+  CASE WHEN q IS NULL THEN NULL
+       WHEN direction IS NOT NULL AND len(plans) >= 2 THEN 'transition'
+       WHEN direction IS NOT NULL THEN 'plan_moves'
+       WHEN (contains(q, 'city') AND (contains(q, 'list') OR contains(q, 'all')))
+            OR contains(q, 'all cities') OR contains(q, 'list cities') OR contains(q, 'show cities') THEN 'cities'
+       WHEN contains(q, 'total revenue') AND year IS NOT NULL THEN 'year_revenue'
+       WHEN contains(q, 'highest revenue') OR contains(q, 'max revenue') THEN 'peak_year'
+       WHEN contains(q, 'top customer') OR contains(q, 'highest contributor') THEN 'top_customer'
+       ELSE 'unsupported' END AS topic,
+  year, direction,
+  CASE WHEN len(plans) >= 2 THEN plans[1] END AS plan_a,
+  CASE WHEN len(plans) >= 2 THEN plans[-1] END AS plan_b
+FROM s
+"""
+
+NORMALIZED_QUESTIONS_SQL = """
+SELECT question_id,
+  regexp_replace(
+    replace(replace(translate(lower(question), '→_-', '   '), 'to', ' '), '  ', ' '),
+    '^[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+$',
+    '', 'g') AS normalized
+FROM questions WHERE question IS NOT NULL
+"""
