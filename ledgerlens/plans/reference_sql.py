@@ -293,3 +293,21 @@ SELECT question_id,
     '', 'g') AS normalized
 FROM questions WHERE question IS NOT NULL
 """
+
+INVOICE_DUPLICATES_SQL = """
+SELECT *, count(*) AS copies FROM invoices GROUP BY ALL HAVING count(*) > 1
+"""
+
+INVOICE_TOTAL_MISMATCH_SQL = """
+SELECT invoice_id, extracted_at, customer_id, bill_due, printed_total,
+  CAST(printed_total - bill_due AS DECIMAL(19,2)) AS difference
+FROM invoices WHERE bill_due IS NOT NULL AND printed_total IS NOT NULL AND bill_due <> printed_total
+"""
+
+INVOICE_FILE_LISTING_SQL = """
+SELECT path, modification_time, length FROM invoice_files
+WHERE regexp_extract(path, '([^/]*)$', 1) LIKE '%.pdf'
+  AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '_')
+  AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '.')
+  AND length > 0
+"""
