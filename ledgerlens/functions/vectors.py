@@ -55,18 +55,24 @@ def hashed_token_vector(text: Column, buckets: int = HASH_BUCKETS) -> Column:
     vector counts tokens per bucket and is scaled to unit length, or stays
     all zero when the text has no token. The same expression embeds
     documents and questions, so both live in one space.
+
+    Written as one ``aggregate`` whose steps only touch lambda variables:
+    an outer expression used inside a lambda would be evaluated again for
+    every element.
     """
     ids = F.transform(
         hash_tokens(text),
         lambda t: F.pmod(F.conv(F.substring(F.md5(t), 1, 8), 16, 10).cast("bigint"),
-                         F.lit(buckets)))
-    counts = F.transform(
-        F.sequence(F.lit(0), F.lit(buckets - 1)),
-        lambda b: F.size(F.filter(ids, lambda i: i == b)).cast("double"))
-    norm = F.sqrt(F.aggregate(counts, F.lit(0.0).cast("double"),
-                              lambda acc, c: acc + c * c))
-    return F.when(
-        text.isNull(), F.lit(None)
-    ).otherwise(F.transform(
-        counts,
-        lambda c: F.when(norm == 0, F.lit(0.0)).otherwise(c / norm).cast("float")))
+                         F.lit(buckets)).cast("int"))
+    zeros = F.array_repeat(F.lit(0.0).cast("double"), buckets)
+
+    def add(counts, b):
+        return F.transform(counts, lambda v, i: F.when(i == b, v + 1.0).otherwise(v))
+
+    def scale(counts):
+        return F.aggregate(
+            counts, F.lit(0.0).cast("double"), lambda s, x: s + x * x,
+            lambda ss: F.transform(
+                counts, lambda x: F.when(ss == 0, F.lit(0.0)).otherwise(x / F.sqrt(ss)).cast("float")))
+
+    return F.when(text.isNotNull(), F.aggregate(ids, zeros, add, scale))

@@ -311,3 +311,46 @@ WHERE regexp_extract(path, '([^/]*)$', 1) LIKE '%.pdf'
   AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '.')
   AND length > 0
 """
+
+_USABLE = ("(embedding IS NOT NULL AND len(embedding) = 64 "
+           "AND NOT list_bool_or(list_transform(embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x))) "
+           "AND list_bool_or(list_transform(embedding, lambda x: x <> 0)))")
+
+CURRENT_SUMMARY_VECTORS_SQL = f"""
+SELECT doc_id, model, arg_max_null(text, added_at) AS text, arg_max(embedding, added_at) AS embedding,
+  max(added_at) AS added_at
+FROM summary_vectors WHERE {_USABLE} GROUP BY doc_id, model
+"""
+
+VECTOR_QUALITY_SQL = f"""
+WITH v AS (
+  SELECT 'summary_vectors' AS source, model, embedding FROM summary_vectors
+  UNION ALL SELECT 'question_vectors', model, embedding FROM question_vectors
+), c AS (
+  SELECT *, embedding IS NOT NULL AND len(embedding) = 64 AS ok_len,
+    list_bool_or(list_transform(embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x))) AS bad,
+    NOT list_bool_or(list_transform(embedding, lambda x: x <> 0)) AS zero,
+    sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) AS norm
+  FROM v
+)
+SELECT source, model, count(*) AS n_rows, count(*) FILTER (WHERE embedding IS NULL) AS n_null,
+  count(*) FILTER (WHERE embedding IS NOT NULL AND len(embedding) <> 64) AS n_wrong_length,
+  count(*) FILTER (WHERE ok_len AND bad) AS n_bad_value,
+  count(*) FILTER (WHERE ok_len AND NOT bad AND zero) AS n_zero,
+  count(*) FILTER (WHERE ok_len AND NOT bad AND NOT zero AND abs(norm - 1) > 0.001) AS n_not_unit
+FROM c GROUP BY source, model
+"""
+
+NEAREST_SUMMARIES_SQL = f"""
+WITH q AS (SELECT DISTINCT question_id, embedding FROM question_vectors WHERE model = 'enc-a' AND {_USABLE}),
+q1 AS (SELECT question_id, any_value(embedding) AS embedding FROM q GROUP BY question_id HAVING count(*) = 1),
+c AS (SELECT doc_id, arg_max(embedding, added_at) AS embedding FROM summary_vectors
+      WHERE model = 'enc-a' AND {_USABLE} GROUP BY doc_id),
+d AS (SELECT q1.question_id, c.doc_id,
+        list_sum(list_transform(list_zip(q1.embedding, c.embedding),
+                 lambda p: (p[1]::DOUBLE - p[2]::DOUBLE) * (p[1]::DOUBLE - p[2]::DOUBLE))) AS distance
+      FROM q1 CROSS JOIN c)
+SELECT question_id, CAST(rank AS INTEGER) AS rank, doc_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY distance, doc_id COLLATE "C") AS rank FROM d)
+WHERE rank <= 5
+"""
