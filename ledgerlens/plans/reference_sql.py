@@ -354,3 +354,21 @@ SELECT question_id, CAST(rank AS INTEGER) AS rank, doc_id, distance FROM (
   SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY distance, doc_id COLLATE "C") AS rank FROM d)
 WHERE rank <= 5
 """
+
+MONTHLY_REVENUE_STREAM_SQL = DATED_INVOICES_CTE + """
+, f AS (
+  SELECT *, extracted_at >= make_timestamptz(billing_year + month_num // 12, month_num % 12 + 1, 1, 0, 0, 0, 'UTC')
+            + INTERVAL 45 DAY AS is_late
+  FROM dated_t WHERE month_num IS NOT NULL
+)
+SELECT billing_year, month_num, count(*) FILTER (WHERE NOT is_late) AS n_invoices,
+  CAST(coalesce(sum(bill_due) FILTER (WHERE NOT is_late), 0) AS DECIMAL(28,2)) AS total_revenue,
+  count(*) FILTER (WHERE is_late) AS n_late
+FROM f GROUP BY billing_year, month_num
+"""
+
+QUESTION_INTENT_STREAM_SQL = f"""
+WITH i AS ({QUESTION_INTENTS_SQL}), s AS ({QUESTION_SLOTS_SQL})
+SELECT i.question_id, i.intent, s.topic, s.year, s.direction, s.plan_a, s.plan_b
+FROM i JOIN s USING (question_id)
+"""
