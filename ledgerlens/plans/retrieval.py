@@ -1,14 +1,18 @@
 """Jobs for the retrieval side: summary documents, vector index, nearest
 documents, contexts, prompts and generated answers."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators import answers, retrieval, summaries
+from ..operators import answers, approx_neighbors, retrieval, summaries
 from ..operators import events as event_ops
 from ..sources.tables import read_table
-from ..sources.vector_store import save_vector_table
+from ..sources.vector_store import append_new_documents, save_vector_table
 from ..sources.workspace import run_folder
 
+log = logging.getLogger(__name__)
+
 STORED_MODEL = "enc-a"
 K = 5
 
@@ -29,6 +33,12 @@ def document_corpus(spark: SparkSession, root: str) -> DataFrame:
     return _corpus(spark, root)
 
 
+def vector_index_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The corpus embedded with the offline encoder: ``doc_id, text,
+    embedding, model``."""
+    return _index_rows(spark, root)
+
+
 def _index_rows(spark: SparkSession, root: str) -> DataFrame:
     return retrieval.embed_with_hash_encoder(_corpus(spark, root)).select(
         "doc_id", "text", "embedding", "model")
@@ -38,10 +48,21 @@ def build_vector_index(spark: SparkSession, root: str) -> DataFrame:
     """Embed the corpus with the offline encoder and store it, replacing any
     earlier index at the location; returns the stored rows."""
     path = run_folder(spark, "vector_index")
-    save_vector_table(_index_rows(spark, root), path, mode="overwrite")
+    n = save_vector_table(_index_rows(spark, root), path, mode="overwrite")
+    log.info("stored %d documents in %s", n, path)
     return spark.read.parquet(path)
 
 
+def append_vector_index(spark: SparkSession, root: str, collection_path: str) -> DataFrame:
+    """Append newly built documents to the collection at
+    ``collection_path``; documents already in it are left as they are, even
+    when their stored text is stale. Returns the appended rows and logs
+    their number."""
+    appended, n = append_new_documents(spark, collection_path, vector_index_rows(spark, root))
+    log.info("appended %d documents to %s", n, collection_path)
+    return appended
+
+
 def current_summary_vectors(spark: SparkSession, root: str) -> DataFrame:
     return retrieval.current_vectors(read_table(spark, root, "summary_vectors"))
 
@@ -66,6 +87,13 @@ def nearest_summaries(spark: SparkSession, root: str) -> DataFrame:
     return retrieval.nearest_documents(queries, corpus, K)
 
 
+def nearest_summaries_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximately the five nearest stored summaries of every question,
+    from an inverted-file index tuned to 95% recall on a sample."""
+    queries, corpus = _stored_search(spark, root)
+    return approx_neighbors.approximate_nearest_neighbors(queries, corpus, K)
+
+
 def _stored_contexts(spark: SparkSession, root: str) -> DataFrame:
     queries, corpus = _stored_search(spark, root)
     hits = retrieval.nearest_documents(queries, corpus, K)

@@ -1,6 +1,8 @@
 """The stored vector collection: ``doc_id, text, embedding, model`` rows in
 Parquet, optionally with ``added_at`` for an append-only collection."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..schemas import SUMMARY_VECTORS
@@ -27,18 +29,20 @@ def load_vector_table(spark: SparkSession, path: str, schema=SUMMARY_VECTORS) ->
 def append_new_documents(spark: SparkSession, collection_path: str, documents: DataFrame,
                          added_at=None) -> tuple[DataFrame, int]:
     """Append documents whose ``doc_id`` is not yet anywhere in the
-    collection; rows already stored are never rewritten.
+    collection, whatever its model or version; stored rows are never
+    rewritten. A missing collection counts as empty.
 
-    The new rows are computed and staged first, then appended, so the
-    anti-join never reads the folder it is writing to. Returns the appended
-    rows (as stored) and their number.
+    The new rows are first written to their own folder beside the
+    collection (``<collection>_appends/<run id>``), which keeps a record of
+    what each run added and means the anti-join never reads the folder being
+    written. Returns the appended rows and their number.
     """
     existing = load_vector_table(spark, collection_path).select("doc_id").distinct()
     fresh = (documents.join(existing, "doc_id", "left_anti")
                       .withColumn("added_at", added_at if added_at is not None else F.current_timestamp())
                       .select("doc_id", "text", "embedding", "model", "added_at"))
-    staging = f"{collection_path.rstrip('/')}_staging/{F.current_timestamp()._jc.hashCode() & 0xffffffff:x}"
-    fresh.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    staged.write.mode("append").parquet(collection_path)
-    return staged, staged.count()
+    record = f"{collection_path.rstrip('/')}_appends/{uuid.uuid4().hex}"
+    fresh.write.mode("errorifexists").parquet(record)
+    appended = spark.read.parquet(record)
+    appended.write.mode("append").parquet(collection_path)
+    return appended, appended.count()
