@@ -14,19 +14,22 @@ def data_clock(events: DataFrame) -> Column:
     return events.select(F.max("time_index")).scalar()
 
 
-def churn_columns(last_seen: Column, clock: Column, gap_months: int = CHURN_GAP_MONTHS) -> dict:
-    """``months_since_last_seen``, ``is_churned`` and ``churn_confidence``.
+def label_churn(df: DataFrame, last_seen: str, clock: Column,
+                gap_months: int = CHURN_GAP_MONTHS) -> DataFrame:
+    """Add ``months_since_last_seen``, ``is_churned`` and
+    ``churn_confidence`` from the ``last_seen`` column and the clock.
 
     A customer with no dated month has no gap: not churned, no confidence.
+    The clock is added once as a column, so its subquery runs once.
     """
-    since = (clock - last_seen).cast("int")
+    since = F.col("months_since_last_seen")
     ratio = since.cast("double") / F.lit(float(gap_months))
-    return {
-        "months_since_last_seen": since,
-        "is_churned": F.coalesce(since >= F.lit(gap_months), F.lit(False)),
-        "churn_confidence": F.when(
-            since.isNotNull(), F.least(F.greatest(ratio, F.lit(0.0)), F.lit(1.0))),
-    }
+    return (df.withColumn("months_since_last_seen", (clock - F.col(last_seen)).cast("int"))
+              .withColumns({
+                  "is_churned": F.coalesce(since >= F.lit(gap_months), F.lit(False)),
+                  "churn_confidence": F.when(
+                      since.isNotNull(), F.least(F.greatest(ratio, F.lit(0.0)), F.lit(1.0))),
+              }))
 
 
 def last_activity(events: DataFrame) -> DataFrame:
@@ -42,6 +45,4 @@ def customer_churn(events: DataFrame, gap_months: int = CHURN_GAP_MONTHS) -> Dat
     ``events`` needs ``customer_id`` and ``time_index`` for every dated row,
     rows without a customer included, since they move the clock.
     """
-    clock = data_clock(events)
-    return (last_activity(events)
-            .withColumns(churn_columns(F.col("last_seen_time"), clock, gap_months)))
+    return label_churn(last_activity(events), "last_seen_time", data_clock(events), gap_months)

@@ -32,9 +32,7 @@ def invoice_events(invoices: DataFrame, plan_tiers: DataFrame,
     ranked = history.rank_plans(dated, plan_tiers)
     ordered = history.order_history(ranked)
     moved = history.plan_transition(history.plan_movement(ordered))
-    clock = churn.data_clock(dated)
-    labelled = moved.withColumns(
-        churn.churn_columns(F.col("last_seen_time"), clock, gap_months))
+    labelled = churn.label_churn(moved, "last_seen_time", churn.data_clock(dated), gap_months)
     return labelled.select(
         *[F.col(c) for c in EVENT_COLUMNS]
     ).withColumns({

@@ -5,17 +5,20 @@ function. A single window partitioned by customer would send every
 invoice of a very large account (one corporate account can hold a tenth of
 all rows) to one task, so the lag is computed in two levels:
 
-1. Within each customer-month segment, rows are ordered by
-   ``invoice_id, extracted_at`` (then the other columns) and lagged by one.
-2. Each segment's last row is found with ``max_by`` (a partial aggregate
-   that shrinks before the shuffle). A second window over these segment
-   rows, which number at most one per customer per month, hands the last
-   row of the previous segment to the first row of the next.
-
-Both levels share one shuffle of the invoices on the segment key; only the
-much smaller segment table is shuffled again. Rows without a customer are
-given singleton segments, so they never pile up in one task, and get no
-previous plan.
+1. Each customer-month segment's last plan is found with ``max_by``, a
+   partial aggregate that shrinks before its shuffle. A window over these
+   segment rows, at most one per customer and month, gives every segment
+   the last plan of the segment before it.
+2. That value travels as a carrier row, unioned with the invoices and
+   sorted first in its segment. One window over customer-month segments,
+   ordered by ``invoice_id, extracted_at`` (then the other columns), lags
+   by one: the first invoice of a segment sees its carrier, the others the
+   invoice before them.
+
+The invoices are shuffled once, on the segment key; only the much smaller
+segment table is shuffled on its own. Rows without a customer are given
+singleton segments, so they never pile up in one task, and get no previous
+plan.
 """
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -79,28 +82,42 @@ def order_history(df: DataFrame) -> DataFrame:
     """
     keyed = _segment_keys(df)
     state = F.struct(F.col("plan"), F.col("plan_rank"))
-    in_segment = Window.partitionBy(*SEGMENT).orderBy(*_IN_SEGMENT_ORDER)
-    rows = keyed.withColumn("_prev_in_segment", F.lag(state, 1).over(in_segment))
 
-    segments = rows.groupBy(*SEGMENT).agg(
-        F.max_by(state, F.struct(*[F.col(c) for c in _IN_SEGMENT_ORDER])).alias("_last"),
+    # One row per customer-month: its last plan and its month. max_by only
+    # orders by invoice id, extraction time and plan; rows tied on all three
+    # carry the same plan, so this agrees with the full in-segment order.
+    segments = keyed.groupBy(*SEGMENT).agg(
+        F.max_by(state, F.struct("invoice_id", "extracted_at", "plan")).alias("_last"),
         F.max("time_index").alias("_segment_time"))
     by_customer = Window.partitionBy("_ckey").orderBy("billing_year", "_mkey")
-    segments = segments.select(
+    carriers = segments.select(
         *SEGMENT,
-        F.lag("_last", 1).over(by_customer).alias("_prev_segment"),
-        F.max("_segment_time").over(Window.partitionBy("_ckey")).alias("last_seen_time"))
+        F.lag("_last", 1).over(by_customer).alias("_carried"),
+        F.max("_segment_time").over(Window.partitionBy("_ckey")).alias("_last_seen"),
+        F.lit(True).alias("_is_carrier"))
+
+    # Each segment's carrier sorts before its invoices, so a lag by one hands
+    # the previous segment's last plan to the segment's first invoice.
+    rows = keyed.withColumns({"_carried": state,
+                              "_last_seen": F.lit(None).cast("int"),
+                              "_is_carrier": F.lit(False)})
+    stacked = rows.unionByName(carriers, allowMissingColumns=True)
+    in_segment = Window.partitionBy(*SEGMENT).orderBy(
+        F.desc("_is_carrier"), *[F.asc(c) for c in _IN_SEGMENT_ORDER])
+    whole_segment = in_segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lagged = stacked.withColumns({
+        "_prev": F.lag("_carried", 1).over(in_segment),
+        "last_seen_time": F.first("_last_seen", ignorenulls=True).over(whole_segment),
+    }).where(~F.col("_is_carrier"))
 
-    joined = rows.join(segments, SEGMENT, "inner")
     known = F.col("customer_id").isNotNull()
-    prev = F.when(known, F.coalesce(F.col("_prev_in_segment"), F.col("_prev_segment")))
-    return (joined
-            .withColumns({
+    prev = F.when(known, F.col("_prev"))
+    return (lagged.withColumns({
                 "prev_plan": prev.getField("plan"),
                 "prev_plan_rank": prev.getField("plan_rank"),
                 "last_seen_time": F.when(known, F.col("last_seen_time")),
             })
-            .drop("_ckey", "_mkey", "_prev_in_segment", "_prev_segment"))
+            .drop("_ckey", "_mkey", "_carried", "_last_seen", "_is_carrier", "_prev"))
 
 
 def movement_type(change: Column) -> Column:

@@ -56,9 +56,47 @@ def document_corpus(city_docs: DataFrame, customer_docs: DataFrame) -> DataFrame
     return city_docs.unionByName(customer_docs)
 
 
+def _hash_encoder_udf():
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf(T.ArrayType(T.FloatType()))
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        import hashlib
+        import re
+        token = re.compile(r"[a-z0-9]+")
+        bucket_of: dict[str, int] = {}
+        for series in batches:
+            out = []
+            for t in series:
+                if t is None:
+                    out.append(None)
+                    continue
+                ids = []
+                for tok in token.findall(t.lower()):
+                    b = bucket_of.get(tok)
+                    if b is None:
+                        b = int(hashlib.md5(tok.encode()).hexdigest()[:8], 16) % _BUCKETS
+                        if len(bucket_of) < 1_000_000:
+                            bucket_of[tok] = b
+                    ids.append(b)
+                counts = np.bincount(np.asarray(ids, dtype=np.int64), minlength=_BUCKETS).astype(np.float64)
+                norm = np.sqrt((counts * counts).sum())
+                out.append((counts / norm if norm > 0 else counts).astype(np.float32))
+            yield pd.Series(out, dtype=object)
+
+    return encode
+
+
 def embed_with_hash_encoder(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The default offline encoder, computed by built-in expressions."""
-    return docs.withColumns({"embedding": vec.hashed_token_vector(F.col(text)),
+    """The default offline encoder over a table, in Arrow batches.
+
+    Each task remembers the bucket of every token it has hashed, so common
+    words and numbers are hashed once per task rather than once per use.
+    ``vectors.hashed_token_vector`` computes the same vectors with built-in
+    expressions only, but Spark evaluates its per-token lambdas without code
+    generation, which is several times slower on long texts.
+    """
+    return docs.withColumns({"embedding": _hash_encoder_udf()(F.col(text)),
                              "model": F.lit(vec.HASH_ENCODER_NAME)})
 
 

@@ -92,16 +92,20 @@ def list_cities(spark: SparkSession, root: str) -> DataFrame:
     return summaries.list_cities(_dated(spark, root))
 
 
+def _years(spark: SparkSession, root: str) -> DataFrame:
+    return reports.billing_years(_dated(spark, root))
+
+
 def plan_move_counts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.plan_move_counts(_events(spark, root), "one")
+    return reports.plan_move_counts(_events(spark, root), "one", _years(spark, root))
 
 
 def plan_move_counts_any_steps(spark: SparkSession, root: str) -> DataFrame:
-    return reports.plan_move_counts(_events(spark, root), "any")
+    return reports.plan_move_counts(_events(spark, root), "any", _years(spark, root))
 
 
 def transition_counts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.transition_counts(_events(spark, root))
+    return reports.transition_counts(_events(spark, root), "one", _years(spark, root))
 
 
 def plan_transition_matrix(spark: SparkSession, root: str) -> DataFrame:

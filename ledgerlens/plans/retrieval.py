@@ -6,10 +6,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import answers, approx_neighbors, retrieval, summaries
+from .questions import stored_events
 from ..operators import events as event_ops
 from ..sources.tables import read_table
 from ..sources.vector_store import append_new_documents, save_vector_table
-from ..sources.workspace import run_folder
+from ..sources.workspace import materialize, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -122,10 +123,14 @@ def generate_rag_answers(spark: SparkSession, root: str) -> DataFrame:
 def retrieve_question_context(spark: SparkSession, root: str) -> DataFrame:
     """Embed questions and the corpus with the offline encoder and return
     each question's five nearest documents and their joined texts."""
-    corpus = _index_rows(spark, root)
+    folder = run_folder(spark, "question_retrieval")
+    # Embeddings are stored once and then read by every later step, so the
+    # encoder never runs twice for the same text.
+    corpus = materialize(_index_rows(spark, root), f"{folder}/index")
     questions = read_table(spark, root, "questions")
-    embedded = retrieval.embed_with_hash_encoder(questions.where(F.col("question").isNotNull()),
-                                                 "question")
+    embedded = materialize(
+        retrieval.embed_with_hash_encoder(questions.where(F.col("question").isNotNull()), "question")
+        .select("question_id", "embedding"), f"{folder}/question_vectors")
     hits = retrieval.nearest_documents(embedded, corpus, K)
     return retrieval.assemble_context(questions, hits, corpus).select(
         "question_id", "top_doc_ids", "context")
@@ -152,7 +157,7 @@ def answer_question_table(spark: SparkSession, root: str) -> DataFrame:
     invoices = read_table(spark, root, "invoices")
     questions = read_table(spark, root, "questions")
     tagged = answers.tag_questions(questions)
-    events = event_ops.invoice_events(invoices, read_table(spark, root, "plan_tiers"))
+    events = stored_events(spark, root)
     analytical = answers.answer_analytical_questions(
         tagged, events, event_ops.dated_invoices(invoices)).select(
         "question_id", F.lit("ANALYTICAL").alias("intent"), "answer")

@@ -14,12 +14,31 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Tables that grow with the data; small dimension tables are read as they are.
+GROWING_TABLES = {"invoices", "invoice_files", "questions", "question_vectors", "summary_vectors"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan that yields fewer partitions than the session has cores
+    one partition per core, so the per-row work after it runs in parallel.
+
+    A large table read from many files already has more partitions than
+    cores and is returned untouched, without a shuffle; only a table held in
+    a few large row groups pays one cheap round-robin exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as Parquet under ``root``.
 
     Known tables come back with their declared column types, so later
     arithmetic and comparisons never depend on what a writer inferred.
+    Growing tables are spread over the cores when their files give too few
+    partitions.
     """
     df = spark.read.parquet(table_path(root, name))
     schema = TABLES.get(name)
-    return conform(df, schema) if schema is not None else df
+    df = conform(df, schema) if schema is not None else df
+    return spread(df) if name in GROWING_TABLES else df
