@@ -46,3 +46,16 @@ def customer_churn(events: DataFrame, gap_months: int = CHURN_GAP_MONTHS) -> Dat
     rows without a customer included, since they move the clock.
     """
     return label_churn(last_activity(events), "last_seen_time", data_clock(events), gap_months)
+
+
+def attach_churn(df: DataFrame, churn: DataFrame) -> DataFrame:
+    """Put each customer's churn record on every one of its rows (a
+    many-to-one left join; rows without a customer get NULLs).
+
+    ``events.invoice_events`` carries these columns through its history
+    window instead, so it needs no join; this is for tables built elsewhere.
+    """
+    cols = ["last_seen_time", "months_since_last_seen", "is_churned", "churn_confidence"]
+    joined = df.drop(*[c for c in cols if c in df.columns]).join(
+        churn.select("customer_id", *cols), "customer_id", "left")
+    return joined.withColumn("is_churned", F.coalesce(F.col("is_churned"), F.lit(False)))

@@ -30,21 +30,34 @@ def write_invoices_csv(df: DataFrame, path: str, single_file: bool = False) -> N
 
 
 def read_invoices_csv(spark: SparkSession, path: str, schema: T.StructType = INVOICES) -> DataFrame:
-    """Read every part file under ``path`` with declared types.
+    """Read every part file under ``path`` and return the declared columns
+    with their declared types.
 
-    Strings lose leading and trailing characters at or below U+0020 and an
-    empty string becomes NULL, so values read back the same whether or not
-    a writer padded them. Quoted values may hold commas, quotes and line
-    breaks.
+    Columns are matched by header name, so both the original eight-column
+    layout and the full table read; a declared column missing from the files
+    is NULL. Strings lose leading and trailing characters at or below
+    U+0020 and an empty string becomes NULL, so values read back the same
+    whether or not a writer padded them. Quoted values may hold commas,
+    quotes and line breaks.
     """
-    df = (spark.read.options(**_CSV_OPTIONS)
-               .option("multiLine", "true")
-               .option("mode", "FAILFAST")
-               .schema(schema)
-               .csv(path))
-    return df.withColumns({
-        f.name: blank_to_null(strip_low_chars(F.col(f.name)))
-        for f in schema.fields if isinstance(f.dataType, T.StringType)})
+    raw = (spark.read.options(**_CSV_OPTIONS)
+                .option("multiLine", "true")
+                .option("inferSchema", "false")
+                .csv(path))
+    present = set(raw.columns)
+    cols = []
+    for f in schema.fields:
+        if f.name not in present:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        value = blank_to_null(strip_low_chars(F.col(f.name)))
+        if isinstance(f.dataType, T.StringType):
+            cols.append(value.alias(f.name))
+        elif isinstance(f.dataType, T.TimestampType):
+            cols.append(F.try_to_timestamp(value, F.lit(TIMESTAMP_FORMAT)).alias(f.name))
+        else:
+            cols.append(value.try_cast(f.dataType).alias(f.name))
+    return raw.select(*cols)
 
 
 def read_summaries_csv(spark: SparkSession, city_path: str, customer_path: str):
