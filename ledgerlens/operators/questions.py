@@ -2,17 +2,15 @@
 
 Every question is routed (``ANALYTICAL`` or ``RAG``) and tagged with the
 slots the analytical answerer reads: topic, year, direction and plan pair.
-``compat=True`` reproduces the original single-question tool's rules,
-quirks included; the default fixes its routing of city lists and its year
-reading.
+``compat=True`` reproduces the legacy rules, quirks included; the default
+fixes their routing of city lists and their year reading.
 """
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.text import UNICODE_SPACE_CLASS, ascii_digits, normalize_text
 
-# Phrases that route a question to the analytical answerer, as the original
-# tool listed them.
+# Phrases that route a question to the analytical answerer (legacy list).
 ANALYTICAL_PHRASES_COMPAT = (
     "total revenue in", "highest revenue", "max revenue", "which year", "how many",
     "top customer", "highest contributor",
@@ -55,7 +53,7 @@ def question_year(q: Column) -> Column:
 
 
 def question_year_compat(q: Column) -> Column:
-    """The original reading: the first white-space separated token made only
+    """The legacy reading: the first white-space separated token made only
     of decimal digits (any script), as an integer; 0 counts as no year."""
     tokens = F.split(q, f"{UNICODE_SPACE_CLASS}+")
     numeric = F.filter(tokens, lambda t: t.rlike(r"^\p{Nd}+$"))

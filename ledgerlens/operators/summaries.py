@@ -20,15 +20,14 @@ def _mean(total: F.Column, count: F.Column) -> F.Column:
     return F.when(count > 0, total.cast("double") / count.cast("double"))
 
 
-# Name fragments the original tool searched for, in order, to find the money
-# column of a table.
+# Name fragments the legacy money-column lookup searches for, in order.
 MEASURE_HINTS = ("amount", "bill", "revenue", "paid")
 
 
 def select_measure(df: DataFrame, measure: str = "auto") -> DataFrame:
     """Add ``amount``: the named column, or with ``"auto"`` the first column
     whose lowercase name contains one of the hints. On the events table that
-    is ``gst_amount``, which is why the original yearly figures summed tax.
+    is ``gst_amount``, which is why legacy yearly figures summed tax.
     Raises ``ValueError`` when no column qualifies."""
     if measure == "auto":
         found = [c for c in df.columns if any(h in c.lower() for h in MEASURE_HINTS)]

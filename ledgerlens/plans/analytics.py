@@ -67,8 +67,8 @@ def revenue_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_by_year_tax(spark: SparkSession, root: str) -> DataFrame:
-    """Yearly sum of the tax column, the figure the original tool reported
-    as revenue."""
+    """Yearly sum of the tax column, the legacy yearly "revenue"
+    figure, kept for compatibility."""
     return summaries.revenue_by_year(_dated(spark, root), "gst_amount", "total_gst")
 
 

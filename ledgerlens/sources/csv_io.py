@@ -33,7 +33,7 @@ def read_invoices_csv(spark: SparkSession, path: str, schema: T.StructType = INV
     """Read every part file under ``path`` and return the declared columns
     with their declared types.
 
-    Columns are matched by header name, so both the original eight-column
+    Columns are matched by header name, so both the legacy eight-column
     layout and the full table read; a declared column missing from the files
     is NULL. Strings lose leading and trailing characters at or below
     U+0020 and an empty string becomes NULL, so values read back the same
