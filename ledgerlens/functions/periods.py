@@ -68,3 +68,15 @@ def next_month_start_utc(year: Column, month: Column) -> Column:
     next_month = F.pmod(month, F.lit(12)) + F.lit(1)
     return F.try_make_timestamp(next_year, next_month, F.lit(1), F.lit(0), F.lit(0),
                                 F.lit(0), F.lit("UTC"))
+
+
+def late_cutoff(year: Column, month: Column, days: int) -> Column:
+    """``days`` days after the first instant (UTC) of the month after the
+    billing month: extractions from then on count as late."""
+    return next_month_start_utc(year, month) + F.make_interval(days=F.lit(days))
+
+
+def days_after_close(ts: Column, year: Column, month: Column) -> Column:
+    """Days, with fractions, from the close of the billing month to ``ts``."""
+    close = next_month_start_utc(year, month)
+    return (F.unix_micros(ts) - F.unix_micros(close)) / F.lit(86_400_000_000.0)

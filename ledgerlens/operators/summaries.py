@@ -198,3 +198,19 @@ def city_users_approx(dated: DataFrame, rsd: float = 0.01) -> DataFrame:
                  .groupBy("city")
                  .agg(F.approx_count_distinct("customer_id", rsd).alias("total_users_approx"),
                       _money_sum("bill_due").alias("total_revenue")))
+
+
+def plan_revenue_by_year(dated: DataFrame, plan_tiers: DataFrame) -> DataFrame:
+    """Per billing year and plan of the ladder: invoices, distinct customers,
+    revenue, mean bill and the plan's list fee, for pricing reviews. Plan
+    strings not on the ladder are left out."""
+    tiers = plan_tiers.select("plan", "tier_rank", "monthly_fee")
+    rows = dated.join(tiers, "plan", "inner")
+    keys = ["billing_year", "plan", "tier_rank", "monthly_fee"]
+    per_customer = _by_group_and_customer(rows, keys)
+    return (_group_totals(per_customer, keys)
+            .select(F.col("billing_year").cast("int").alias("billing_year"), "plan",
+                    F.col("tier_rank").cast("int").alias("tier_rank"),
+                    F.col("n_invoices").cast("bigint").alias("n_invoices"),
+                    F.col("total_users").alias("n_customers"), "total_revenue", "avg_bill",
+                    "monthly_fee"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..functions import periods
 from ..operators import churn as churn_ops
 from ..operators import events as event_ops
 from ..operators import reports, summaries
@@ -9,6 +10,7 @@ from ..sources.tables import read_table
 from ..sources.workspace import materialize, run_folder
 
 FLAGSHIP_YEAR = 2023
+LATE_AFTER_DAYS = 45
 
 
 def _dated(spark: SparkSession, root: str) -> DataFrame:
@@ -143,3 +145,25 @@ def churn_by_city(spark: SparkSession, root: str) -> DataFrame:
 def churn_by_last_plan(spark: SparkSession, root: str) -> DataFrame:
     """Churn rate per plan of each customer's latest invoice."""
     return _churn_rate(spark, root, "plan", False)
+
+
+def plan_revenue_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and customers per plan tier and billing year."""
+    return summaries.plan_revenue_by_year(_dated(spark, root), read_table(spark, root, "plan_tiers"))
+
+
+def late_invoice_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per billing month and city: invoices, those extracted 45 days or more
+    after the month closed, and the longest delay in days."""
+    year, month = F.col("billing_year"), F.col("month_num")
+    rows = (_dated(spark, root)
+            .where(month.isNotNull() & F.col("city").isNotNull())
+            .withColumns({
+                "_late": F.col("extracted_at") >= periods.late_cutoff(year, month, LATE_AFTER_DAYS),
+                "_delay": periods.days_after_close(F.col("extracted_at"), year, month)}))
+    return (rows.groupBy("billing_year", "month_num", "city")
+                .agg(F.count(F.lit(1)).alias("n_invoices"),
+                     F.count_if(F.col("_late")).alias("n_late"),
+                     F.max("_delay").alias("max_delay_days"))
+                .select(F.col("billing_year").cast("int"), F.col("month_num").cast("int"), "city",
+                        "n_invoices", "n_late", "max_delay_days"))

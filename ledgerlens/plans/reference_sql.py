@@ -372,3 +372,23 @@ WITH i AS ({QUESTION_INTENTS_SQL}), s AS ({QUESTION_SLOTS_SQL})
 SELECT i.question_id, i.intent, s.topic, s.year, s.direction, s.plan_a, s.plan_b
 FROM i JOIN s USING (question_id)
 """
+
+PLAN_REVENUE_BY_YEAR_SQL = DATED_INVOICES_CTE + """
+SELECT d.billing_year, d.plan, t.tier_rank, count(*) AS n_invoices,
+  count(DISTINCT d.customer_id) AS n_customers,
+  CAST(coalesce(sum(d.bill_due), 0) AS DECIMAL(28,2)) AS total_revenue,
+  CAST(sum(d.bill_due) AS DOUBLE) / NULLIF(count(d.bill_due), 0) AS avg_bill, t.monthly_fee
+FROM dated_t d JOIN plan_tiers t ON d.plan = t.plan
+GROUP BY d.billing_year, d.plan, t.tier_rank, t.monthly_fee
+"""
+
+LATE_INVOICE_REPORT_SQL = DATED_INVOICES_CTE + """
+, f AS (
+  SELECT *, make_timestamptz(billing_year + month_num // 12, month_num % 12 + 1, 1, 0, 0, 0, 'UTC') AS closed
+  FROM dated_t WHERE month_num IS NOT NULL AND city IS NOT NULL
+)
+SELECT billing_year, month_num, city, count(*) AS n_invoices,
+  count(*) FILTER (WHERE extracted_at >= closed + INTERVAL 45 DAY) AS n_late,
+  max((epoch_us(extracted_at) - epoch_us(closed)) / 86400000000.0) AS max_delay_days
+FROM f GROUP BY billing_year, month_num, city
+"""

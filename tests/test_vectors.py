@@ -116,3 +116,16 @@ def test_batch_encoder_sees_bounded_batches(spark):
     df = spark.createDataFrame([(t,) for t in ["a", "bb", None, "ccc", "dddd"]], "text string").coalesce(1)
     got = [r.embedding for r in retrieval.embed_texts(df, encoder=encoder, batch_size=2).collect()]
     assert got == [[1.0], [2.0], None, [3.0], [4.0]]
+
+
+def test_question_table_gets_one_answer_per_question(spark, data_dir):
+    import os
+    from ledgerlens.plans import retrieval as jobs
+    from ledgerlens.sources.tables import read_table
+    root = os.path.join(data_dir, "odd")
+    answered = jobs.answer_question_table(spark, root)
+    questions = read_table(spark, root, "questions")
+    assert answered.count() == questions.count() == answered.select("question_id").distinct().count()
+    nulls = answered.where(F.col("intent").isNull()).count()
+    assert nulls == questions.where(F.col("question").isNull()).count()
+    assert answered.where(F.col("intent").isNotNull() & F.col("answer").isNull()).count() == 0
