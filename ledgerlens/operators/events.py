@@ -20,7 +20,8 @@ def dated_invoices(invoices: DataFrame) -> DataFrame:
 
 
 def invoice_events(invoices: DataFrame, plan_tiers: DataFrame,
-                   gap_months: int = churn.CHURN_GAP_MONTHS) -> DataFrame:
+                   gap_months: int = churn.CHURN_GAP_MONTHS,
+                   ids_per_segment: int = history.IDS_PER_SEGMENT) -> DataFrame:
     """Build the events table from the invoice table and the plan ladder.
 
     One row per invoice with a billing year, repeats kept: the period
@@ -30,7 +31,7 @@ def invoice_events(invoices: DataFrame, plan_tiers: DataFrame,
     """
     dated = dated_invoices(invoices)
     ranked = history.rank_plans(dated, plan_tiers)
-    ordered = history.order_history(ranked)
+    ordered = history.order_history(ranked, ids_per_segment)
     moved = history.plan_transition(history.plan_movement(ordered))
     labelled = churn.label_churn(moved, "last_seen_time", churn.data_clock(dated), gap_months)
     return labelled.select(

@@ -6,7 +6,9 @@ invoice of a very large account (one corporate account can hold a tenth of
 all rows) to one task, so the lag is computed in two levels:
 
 1. Each customer-month segment's last plan is found with ``max_by``, a
-   partial aggregate that shrinks before its shuffle. A window over these
+   partial aggregate that shrinks before its shuffle. A segment is further
+   cut into invoice-id ranges, so even one account's busiest month is
+   spread over tasks. A window over these
    segment rows, at most one per customer and month, gives every segment
    the last plan of the segment before it.
 2. That value travels as a carrier row, unioned with the invoices and
@@ -25,7 +27,11 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions import periods
 
-SEGMENT = ["_ckey", "billing_year", "_mkey"]
+SEGMENT = ["_ckey", "billing_year", "_mkey", "_sub"]
+# Invoice ids per sub-segment of a customer-month. The id is the next order
+# key after the month, so id ranges keep the order while splitting a very
+# busy account's month over many tasks; ordinary customer-months stay whole.
+IDS_PER_SEGMENT = 1 << 16
 # Order inside a customer-month. Beyond invoice id and extraction time, the
 # remaining columns break ties so that the result never depends on how rows
 # were partitioned.
@@ -60,7 +66,7 @@ def rank_plans(df: DataFrame, plan_tiers: DataFrame) -> DataFrame:
               .drop("_tier_plan"))
 
 
-def _segment_keys(df: DataFrame) -> DataFrame:
+def _segment_keys(df: DataFrame, ids_per_segment: int = IDS_PER_SEGMENT) -> DataFrame:
     # A row without a customer gets a key of its own so that such rows
     # spread over tasks; the prefix cannot begin a real customer id.
     ckey = F.coalesce(
@@ -68,10 +74,11 @@ def _segment_keys(df: DataFrame) -> DataFrame:
         F.concat(F.lit("\u0000"), F.col("invoice_id").cast("string"), F.lit("\u0000"),
                  F.col("extracted_at").cast("string")))
     return df.withColumns({"_ckey": ckey,
-                           "_mkey": periods.month_sort_key(F.col("month_num"))})
+                           "_mkey": periods.month_sort_key(F.col("month_num")),
+                           "_sub": F.floor(F.col("invoice_id") / F.lit(ids_per_segment))})
 
 
-def order_history(df: DataFrame) -> DataFrame:
+def order_history(df: DataFrame, ids_per_segment: int = IDS_PER_SEGMENT) -> DataFrame:
     """Add the plan held on each customer's previous invoice.
 
     Order: ``billing_year``, ``month_num`` (unknown months last),
@@ -80,16 +87,16 @@ def order_history(df: DataFrame) -> DataFrame:
     Also adds ``last_seen_time``, the customer's greatest ``time_index``.
     Expects ``billing_year``, ``month_num``, ``time_index`` and ``plan_rank``.
     """
-    keyed = _segment_keys(df)
+    keyed = _segment_keys(df, ids_per_segment)
     state = F.struct(F.col("plan"), F.col("plan_rank"))
 
-    # One row per customer-month: its last plan and its month. max_by only
+    # One row per customer-month (and id range): its last plan and its month. max_by only
     # orders by invoice id, extraction time and plan; rows tied on all three
     # carry the same plan, so this agrees with the full in-segment order.
     segments = keyed.groupBy(*SEGMENT).agg(
         F.max_by(state, F.struct("invoice_id", "extracted_at", "plan")).alias("_last"),
         F.max("time_index").alias("_segment_time"))
-    by_customer = Window.partitionBy("_ckey").orderBy("billing_year", "_mkey")
+    by_customer = Window.partitionBy("_ckey").orderBy("billing_year", "_mkey", "_sub")
     carriers = segments.select(
         *SEGMENT,
         F.lag("_last", 1).over(by_customer).alias("_carried"),
@@ -117,7 +124,7 @@ def order_history(df: DataFrame) -> DataFrame:
                 "prev_plan_rank": prev.getField("plan_rank"),
                 "last_seen_time": F.when(known, F.col("last_seen_time")),
             })
-            .drop("_ckey", "_mkey", "_carried", "_last_seen", "_is_carrier", "_prev"))
+            .drop("_ckey", "_mkey", "_sub", "_carried", "_last_seen", "_is_carrier", "_prev"))
 
 
 def movement_type(change: Column) -> Column:
