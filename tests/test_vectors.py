@@ -129,3 +129,16 @@ def test_question_table_gets_one_answer_per_question(spark, data_dir):
     nulls = answered.where(F.col("intent").isNull()).count()
     assert nulls == questions.where(F.col("question").isNull()).count()
     assert answered.where(F.col("intent").isNotNull() & F.col("answer").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("n_queries,n_docs,block_rows", [(64, 40, 4), (300, 25, 4096), (5, 300, 7)])
+def test_knn_every_query_answered_on_any_grid(spark, n_queries, n_docs, block_rows):
+    rng = np.random.default_rng(n_queries + n_docs)
+    docs = f32([(f"d{i:03d}", rng.normal(size=6).tolist()) for i in range(n_docs)])
+    queries = f32([(1000 + i, rng.normal(size=6).tolist()) for i in range(n_queries)])
+    q = spark.createDataFrame(queries, "question_id bigint, embedding array<float>").repartition(5)
+    d = spark.createDataFrame(docs, "doc_id string, embedding array<float>").repartition(3)
+    got = sorted((r.question_id, r.rank, r.doc_id) for r in
+                 neighbors.nearest_neighbors(q, d, 3, block_rows=block_rows).collect())
+    want = sorted(w[:3] for w in brute_force(queries, docs, 3))
+    assert got == want
