@@ -138,7 +138,15 @@ def test_knn_every_query_answered_on_any_grid(spark, n_queries, n_docs, block_ro
     queries = f32([(1000 + i, rng.normal(size=6).tolist()) for i in range(n_queries)])
     q = spark.createDataFrame(queries, "question_id bigint, embedding array<float>").repartition(5)
     d = spark.createDataFrame(docs, "doc_id string, embedding array<float>").repartition(3)
-    got = sorted((r.question_id, r.rank, r.doc_id) for r in
-                 neighbors.nearest_neighbors(q, d, 3, block_rows=block_rows).collect())
+    # Keep every shuffle partition apart, as on large inputs, so cells that
+    # would be keyed differently on the two sides cannot meet by accident.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        got = sorted((r.question_id, r.rank, r.doc_id) for r in
+                     neighbors.nearest_neighbors(q, d, 3, block_rows=block_rows).collect())
+    finally:
+        spark.conf.set(key, before)
     want = sorted(w[:3] for w in brute_force(queries, docs, 3))
     assert got == want
