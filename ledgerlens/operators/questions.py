@@ -131,6 +131,7 @@ def frequent_questions(questions: DataFrame, k: int = 20) -> DataFrame:
                     .agg(F.count(F.lit(1)).alias("n_questions"),
                          F.min("asked_at").alias("first_asked")))
     top = counted.orderBy(F.desc("n_questions"), F.asc("normalized")).limit(k)
+    # Ranks are numbered over the k rows left, so this window has k rows.
     w = Window.orderBy(F.desc("n_questions"), F.asc("normalized"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"),
                       "normalized", "n_questions", "first_asked")
