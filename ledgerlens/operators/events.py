@@ -34,9 +34,37 @@ def invoice_events(invoices: DataFrame, plan_tiers: DataFrame,
     ordered = history.order_history(ranked, ids_per_segment)
     moved = history.plan_transition(history.plan_movement(ordered))
     labelled = churn.label_churn(moved, "last_seen_time", churn.data_clock(dated), gap_months)
-    return labelled.select(
-        *[F.col(c) for c in EVENT_COLUMNS]
-    ).withColumns({
+    return _finish(labelled)
+
+
+def refresh_events(stored: DataFrame, merged_invoices: DataFrame, changed_invoices: DataFrame,
+                   plan_tiers: DataFrame, gap_months: int = churn.CHURN_GAP_MONTHS) -> DataFrame:
+    """Bring a stored events table up to date after a merge, equal to a full
+    rebuild over ``merged_invoices``.
+
+    ``changed_invoices`` are the rows the merge added or removed. Only their
+    customers' histories are recomputed (from the merged invoices); all
+    other customers keep their stored history, and rows without a customer,
+    which carry no history, are taken from the merged invoices. The churn
+    columns are then relabelled for everyone from the stored last-seen
+    months and the new clock, a projection with no shuffle of the kept rows.
+    """
+    affected = (changed_invoices.where(F.col("customer_id").isNotNull())
+                                .select("customer_id").distinct())
+    touched = merged_invoices.where(F.col("customer_id").isNull()).unionByName(
+        merged_invoices.join(affected, "customer_id", "left_semi"))
+    rebuilt = history.order_history(history.rank_plans(dated_invoices(touched), plan_tiers))
+    rebuilt = history.plan_transition(history.plan_movement(rebuilt))
+    kept = (stored.where(F.col("customer_id").isNotNull())
+                  .join(affected, "customer_id", "left_anti"))
+    history_cols = EVENT_COLUMNS[:EVENT_COLUMNS.index("last_seen_time") + 1]
+    combined = kept.select(*history_cols).unionByName(rebuilt.select(*history_cols))
+    clock = churn.data_clock(dated_invoices(merged_invoices))
+    return _finish(churn.label_churn(combined, "last_seen_time", clock, gap_months))
+
+
+def _finish(labelled: DataFrame) -> DataFrame:
+    return labelled.select(*[F.col(c) for c in EVENT_COLUMNS]).withColumns({
         "billing_year": F.col("billing_year").cast("int"),
         "month_num": F.col("month_num").cast("int"),
         "plan_rank": F.col("plan_rank").cast("int"),
