@@ -26,8 +26,13 @@ def spread(df: DataFrame) -> DataFrame:
     cores and is returned untouched, without a shuffle; only a table held in
     a few large row groups pays one cheap round-robin exchange.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDDs keep the scan as is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
