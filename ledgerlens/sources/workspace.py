@@ -2,9 +2,10 @@
 
 Jobs that store a result (the events table, summaries, the vector index,
 stream outputs) write under the shared folder the cluster names in
-``spark.checkpoint.dir``. Only when a session has none, as on a laptop or
-in tests, a fresh local folder is taken and registered as the checkpoint
-folder of that session.
+``spark.checkpoint.dir``. Only a local-mode session without one, as on a
+laptop or in tests, gets a fresh local folder registered as its checkpoint
+folder; on a cluster a missing setting is an error, since executors cannot
+share a folder local to one machine.
 """
 
 import tempfile
@@ -14,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local one if unset."""
+    """The session's checkpoint folder; a local-mode session without one
+    gets a fresh local folder."""
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder all executors can reach")
             folder = tempfile.mkdtemp(prefix="ledgerlens-")
         sc.setCheckpointDir(folder)
         folder = sc.getCheckpointDir()
