@@ -214,3 +214,21 @@ def plan_revenue_by_year(dated: DataFrame, plan_tiers: DataFrame) -> DataFrame:
                     F.col("n_invoices").cast("bigint").alias("n_invoices"),
                     F.col("total_users").alias("n_customers"), "total_revenue", "avg_bill",
                     "monthly_fee"))
+
+
+def customer_plan_tenure(dated: DataFrame) -> DataFrame:
+    """Per customer and plan (exact string): first and last billed month as
+    ``time_index``, the number of distinct billed months and of invoices on
+    that plan.
+
+    Months are made distinct per customer and plan before counting, so a
+    busy account's many invoices per month collapse map-side.
+    """
+    rows = dated.where(F.col("customer_id").isNotNull() & F.col("plan").isNotNull())
+    per_month = (rows.groupBy("customer_id", "plan", "time_index")
+                     .agg(F.count(F.lit(1)).alias("_rows")))
+    return (per_month.groupBy("customer_id", "plan")
+                     .agg(F.min("time_index").cast("int").alias("first_time_index"),
+                          F.max("time_index").cast("int").alias("last_time_index"),
+                          F.count("time_index").alias("n_months"),
+                          F.sum("_rows").cast("bigint").alias("n_invoices")))

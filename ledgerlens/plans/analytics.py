@@ -152,6 +152,11 @@ def plan_revenue_by_year(spark: SparkSession, root: str) -> DataFrame:
     return summaries.plan_revenue_by_year(_dated(spark, root), read_table(spark, root, "plan_tiers"))
 
 
+def customer_plan_tenure(spark: SparkSession, root: str) -> DataFrame:
+    """How long each customer was billed on each plan."""
+    return summaries.customer_plan_tenure(_dated(spark, root))
+
+
 def late_invoice_report(spark: SparkSession, root: str) -> DataFrame:
     """Per billing month and city: invoices, those extracted 45 days or more
     after the month closed, and the longest delay in days."""

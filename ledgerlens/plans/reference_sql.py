@@ -392,3 +392,9 @@ SELECT billing_year, month_num, city, count(*) AS n_invoices,
   max((epoch_us(extracted_at) - epoch_us(closed)) / 86400000000.0) AS max_delay_days
 FROM f GROUP BY billing_year, month_num, city
 """
+
+CUSTOMER_PLAN_TENURE_SQL = DATED_INVOICES_CTE + """
+SELECT customer_id, plan, min(time_index) AS first_time_index, max(time_index) AS last_time_index,
+  count(DISTINCT time_index) AS n_months, count(*) AS n_invoices
+FROM dated_t WHERE customer_id IS NOT NULL AND plan IS NOT NULL GROUP BY customer_id, plan
+"""
