@@ -398,3 +398,33 @@ SELECT customer_id, plan, min(time_index) AS first_time_index, max(time_index) A
   count(DISTINCT time_index) AS n_months, count(*) AS n_invoices
 FROM dated_t WHERE customer_id IS NOT NULL AND plan IS NOT NULL GROUP BY customer_id, plan
 """
+
+QUESTION_TOPIC_MIX_SQL = f"""
+WITH i AS ({QUESTION_INTENTS_SQL}), s AS ({QUESTION_SLOTS_SQL})
+SELECT date_trunc('month', q.asked_at AT TIME ZONE 'UTC') AS month_start, i.intent, s.topic,
+  count(*) AS n_questions
+FROM questions q JOIN i USING (question_id) JOIN s USING (question_id)
+GROUP BY ALL
+"""
+
+_TRIM_LOW = "NULLIF(regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '')"
+
+CUSTOMER_IDENTITY_CONFLICTS_SQL = f"""
+WITH c AS (
+  SELECT customer_id, {_TRIM_LOW.format(c='customer_name')} AS name, {_TRIM_LOW.format(c='city')} AS city
+  FROM invoices WHERE customer_id IS NOT NULL
+)
+SELECT customer_id,
+  coalesce(list_sort(list_distinct(list(name))), []) AS names,
+  coalesce(list_sort(list_distinct(list(city))), []) AS cities
+FROM c GROUP BY customer_id
+HAVING len(list_distinct(list(name))) > 1 OR len(list_distinct(list(city))) > 1
+"""
+
+INVOICE_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    + (f"count(*) FILTER (WHERE regexp_full_match({c}, '[\\x00-\\x20]*')) AS n_blank FROM invoices"
+       if c in ("source_path", "customer_id", "customer_name", "city", "plan", "billing_month")
+       else "0 AS n_blank FROM invoices")
+    for c in ["invoice_id", "source_path", "extracted_at", "customer_id", "customer_name", "city", "plan",
+              "billing_month", "usage_charges", "gst_amount", "bill_due", "printed_total"])
