@@ -150,15 +150,16 @@ def hosted_embeddings(spark: SparkSession, root: str) -> DataFrame:
                                  model="hash-256").select("item_id", "kind", "embedding", "model")
 
 
-def answer_question_table(spark: SparkSession, root: str) -> DataFrame:
+def answer_question_table(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
     """One answer per question: analytical questions from aggregates, the
-    others from retrieved context and the (offline) generator."""
+    others from retrieved context and the (offline) generator. ``compat``
+    uses the legacy routing, slots, wording and tax-based revenue."""
     invoices = read_table(spark, root, "invoices")
     questions = read_table(spark, root, "questions")
-    tagged = answers.tag_questions(questions)
+    tagged = answers.tag_questions(questions, compat)
     events = event_ops.invoice_events(invoices, read_table(spark, root, "plan_tiers"))
     analytical = answers.answer_analytical_questions(
-        tagged, events, event_ops.dated_invoices(invoices)).select(
+        tagged, events, event_ops.dated_invoices(invoices), compat).select(
         "question_id", F.lit("ANALYTICAL").alias("intent"), "answer")
     rag = tagged.where(F.col("intent") == "RAG").select("question_id", "question")
     contexts = _stored_contexts(spark, root).select("question_id", "context")

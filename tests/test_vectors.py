@@ -150,3 +150,12 @@ def test_knn_every_query_answered_on_any_grid(spark, n_queries, n_docs, block_ro
         spark.conf.set(key, before)
     want = sorted(w[:3] for w in brute_force(queries, docs, 3))
     assert got == want
+
+
+def test_question_table_compat_routes_fewer_questions(spark, data_dir):
+    import os
+    from ledgerlens.plans import retrieval as jobs
+    root = os.path.join(data_dir, "odd")
+    default = jobs.answer_question_table(spark, root).where("intent = 'ANALYTICAL'").count()
+    legacy = jobs.answer_question_table(spark, root, compat=True).where("intent = 'ANALYTICAL'").count()
+    assert legacy <= default
