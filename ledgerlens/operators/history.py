@@ -8,9 +8,9 @@ all rows) to one task, so the lag is computed in two levels:
 1. Each customer-month segment's last plan is found with ``max_by``, a
    partial aggregate that shrinks before its shuffle. A segment is further
    cut into invoice-id ranges, so even one account's busiest month is
-   spread over tasks. A window over these
-   segment rows, at most one per customer and month, gives every segment
-   the last plan of the segment before it.
+   spread over tasks. A window over these segment rows, a handful per
+   customer and month, gives every segment the last plan of the segment
+   before it.
 2. That value travels as a carrier row, unioned with the invoices and
    sorted first in its segment. One window over customer-month segments,
    ordered by ``invoice_id, extracted_at`` (then the other columns), lags
@@ -109,8 +109,9 @@ def order_history(df: DataFrame, ids_per_segment: int = IDS_PER_SEGMENT) -> Data
                               "_last_seen": F.lit(None).cast("int"),
                               "_is_carrier": F.lit(False)})
     stacked = rows.unionByName(carriers, allowMissingColumns=True)
+    order = [c for c in _IN_SEGMENT_ORDER if c in df.columns]
     in_segment = Window.partitionBy(*SEGMENT).orderBy(
-        F.desc("_is_carrier"), *[F.asc(c) for c in _IN_SEGMENT_ORDER])
+        F.desc("_is_carrier"), *[F.asc(c) for c in order])
     whole_segment = in_segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lagged = stacked.withColumns({
         "_prev": F.lag("_carried", 1).over(in_segment),
