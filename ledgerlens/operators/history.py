@@ -78,7 +78,8 @@ def _segment_keys(df: DataFrame, ids_per_segment: int = IDS_PER_SEGMENT) -> Data
                            "_sub": F.floor(F.col("invoice_id") / F.lit(ids_per_segment))})
 
 
-def order_history(df: DataFrame, ids_per_segment: int = IDS_PER_SEGMENT) -> DataFrame:
+def order_history(df: DataFrame, ids_per_segment: int = IDS_PER_SEGMENT,
+                  with_runs: bool = False) -> DataFrame:
     """Add the plan held on each customer's previous invoice.
 
     Order: ``billing_year``, ``month_num`` (unknown months last),
@@ -118,6 +119,9 @@ def order_history(df: DataFrame, ids_per_segment: int = IDS_PER_SEGMENT) -> Data
         "last_seen_time": F.first("_last_seen", ignorenulls=True).over(whole_segment),
     }).where(~F.col("_is_carrier"))
 
+    if with_runs:
+        lagged = _number_runs(lagged, in_segment)
+
     known = F.col("customer_id").isNotNull()
     prev = F.when(known, F.col("_prev"))
     return (lagged.withColumns({
@@ -128,6 +132,26 @@ def order_history(df: DataFrame, ids_per_segment: int = IDS_PER_SEGMENT) -> Data
             .drop("_ckey", "_mkey", "_sub", "_carried", "_last_seen", "_is_carrier", "_prev"))
 
 
+def _number_runs(lagged: DataFrame, in_segment) -> DataFrame:
+    """Add ``plan_run``: 1 for a customer's first invoice, one more at every
+    change of plan (NULL-safe). Counts run within each segment with the
+    window already used for the lag (no new sort); each segment's offset is
+    the number of run starts in the customer's earlier segments, from a
+    small window over segment totals."""
+    start = (F.col("_prev").isNull()
+             | ~F.col("plan").eqNullSafe(F.col("_prev").getField("plan"))).cast("int")
+    running = in_segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = lagged.withColumn("_start", start).withColumn("_in_segment", F.sum("_start").over(running))
+    totals = rows.groupBy(*SEGMENT).agg(F.sum("_start").alias("_starts"))
+    before = (Window.partitionBy("_ckey").orderBy("billing_year", "_mkey", "_sub")
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(*SEGMENT, F.coalesce(F.sum("_starts").over(before), F.lit(0)).alias("_offset"))
+    numbered = rows.join(offsets, SEGMENT, "inner")
+    return (numbered.withColumn("plan_run", F.when(F.col("customer_id").isNotNull(),
+                                                   (F.col("_offset") + F.col("_in_segment")).cast("int")))
+                    .drop("_start", "_in_segment", "_offset"))
+
+
 def movement_type(change: Column) -> Column:
     return (F.when(change.isNull(), F.lit("new_customer"))
              .when(change > 0, F.lit("upgrade"))

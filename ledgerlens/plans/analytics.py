@@ -157,6 +157,13 @@ def customer_plan_tenure(spark: SparkSession, root: str) -> DataFrame:
     return summaries.customer_plan_tenure(_dated(spark, root))
 
 
+def plan_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's consecutive runs on one plan, with their length."""
+    from ..operators import history
+    ranked = history.rank_plans(_dated(spark, root), read_table(spark, root, "plan_tiers"))
+    return reports.plan_runs(history.order_history(ranked, with_runs=True))
+
+
 def late_invoice_report(spark: SparkSession, root: str) -> DataFrame:
     """Per billing month and city: invoices, those extracted 45 days or more
     after the month closed, and the longest delay in days."""

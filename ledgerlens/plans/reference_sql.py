@@ -428,3 +428,19 @@ INVOICE_NULL_PROFILE_SQL = " UNION ALL ".join(
        else "0 AS n_blank FROM invoices")
     for c in ["invoice_id", "source_path", "extracted_at", "customer_id", "customer_name", "city", "plan",
               "billing_month", "usage_charges", "gst_amount", "bill_due", "printed_total"])
+
+PLAN_RUNS_SQL = INVOICE_EVENTS_CTE.replace(
+    "max(time_index) OVER (PARTITION BY customer_id) END AS last_seen_time",
+    "max(time_index) OVER (PARTITION BY customer_id) END AS last_seen_time, "
+    "row_number() OVER w AS _rn") + """
+, starts AS (
+  SELECT customer_id, plan, time_index, invoice_id, extracted_at,
+    CASE WHEN _rn = 1 OR prev_plan IS DISTINCT FROM plan THEN 1 ELSE 0 END AS st, _rn
+  FROM hist WHERE customer_id IS NOT NULL
+), runs AS (
+  SELECT *, sum(st) OVER (PARTITION BY customer_id ORDER BY _rn ROWS UNBOUNDED PRECEDING) AS run FROM starts
+)
+SELECT customer_id, CAST(run AS INTEGER) AS run, any_value(plan) AS plan, min(time_index) AS first_time_index,
+  max(time_index) AS last_time_index, count(DISTINCT time_index) AS n_months, count(*) AS n_invoices
+FROM runs GROUP BY customer_id, run
+"""

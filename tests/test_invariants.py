@@ -32,3 +32,13 @@ def test_summaries_do_not_depend_on_partitioning(spark, data_dir, job):
     one = job(events.dated_invoices(inv.coalesce(1))).collect()
     many = job(events.dated_invoices(inv.repartition(13, "customer_name"))).collect()
     assert_same_rows(many, one, list(one[0].asDict()) if one else [])
+
+
+def test_plan_runs_with_tiny_segments_match(spark, data_dir):
+    from ledgerlens.operators import history, reports
+    root = os.path.join(data_dir, "odd")
+    ranked = history.rank_plans(events.dated_invoices(read_table(spark, root, "invoices")),
+                                read_table(spark, root, "plan_tiers"))
+    whole = reports.plan_runs(history.order_history(ranked, with_runs=True)).collect()
+    split = reports.plan_runs(history.order_history(ranked, ids_per_segment=2, with_runs=True)).collect()
+    assert_same_rows(split, whole, list(whole[0].asDict()))
