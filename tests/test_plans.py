@@ -16,7 +16,8 @@ ANALYTICS = ["customer_churn", "city_summary", "city_year_revenue", "customer_ye
              "monthly_revenue", "monthly_active_by_plan", "revenue_by_year", "peak_revenue_year",
              "top_customer", "top_customers_by_city", "list_cities", "plan_move_counts",
              "transition_counts", "plan_transition_matrix", "silver_to_gold_upgrades",
-             "customer_current_plan", "invoice_gaps", "churn_by_city", "plan_revenue_by_year"]
+             "customer_current_plan", "invoice_gaps", "churn_by_city", "plan_revenue_by_year",
+             "customer_plan_tenure", "late_invoice_report", "plan_runs"]
 
 
 @pytest.mark.parametrize("name", ANALYTICS)
