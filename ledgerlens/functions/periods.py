@@ -54,12 +54,13 @@ def month_sort_key(month: Column) -> Column:
 def utc_month_start(ts: Column) -> Column:
     """First instant of the UTC calendar month holding ``ts``.
 
-    ``date_trunc`` works in the session time zone, so the value is shifted
-    to UTC wall-clock time, truncated, and shifted back.
+    Built from epoch seconds, so the session time zone plays no part: the
+    UTC calendar date comes from whole days since the epoch, and the month's
+    first instant is made explicitly in UTC.
     """
-    tz = F.current_timezone()
-    wall = F.from_utc_timestamp(ts, tz)
-    return F.to_utc_timestamp(F.date_trunc("month", wall), tz)
+    utc_date = F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+    return F.make_timestamp(F.year(utc_date), F.month(utc_date), F.lit(1), F.lit(0), F.lit(0),
+                            F.lit(0), F.lit("UTC"))
 
 
 def next_month_start_utc(year: Column, month: Column) -> Column:

@@ -42,3 +42,23 @@ def test_plan_runs_with_tiny_segments_match(spark, data_dir):
     whole = reports.plan_runs(history.order_history(ranked, with_runs=True)).collect()
     split = reports.plan_runs(history.order_history(ranked, ids_per_segment=2, with_runs=True)).collect()
     assert_same_rows(split, whole, list(whole[0].asDict()))
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Kolkata"])
+def test_utc_month_start_ignores_the_session_zone(spark, zone):
+    import datetime
+    from pyspark.sql import functions as F
+    from ledgerlens.functions.periods import utc_month_start
+    instants = [datetime.datetime(2024, 3, 1, 2, 0, tzinfo=datetime.timezone.utc),
+                datetime.datetime(2024, 2, 29, 23, 59, tzinfo=datetime.timezone.utc),
+                datetime.datetime(2024, 11, 1, 0, 0, tzinfo=datetime.timezone.utc)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([(i,) for i in instants], "ts timestamp")
+        got = [r.m for r in df.select(F.unix_seconds(utc_month_start(F.col("ts"))).alias("m")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = [int(datetime.datetime(i.year, i.month, 1, tzinfo=datetime.timezone.utc).timestamp())
+            for i in instants]
+    assert got == want
