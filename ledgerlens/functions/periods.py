@@ -72,9 +72,12 @@ def next_month_start_utc(year: Column, month: Column) -> Column:
 
 
 def late_cutoff(year: Column, month: Column, days: int) -> Column:
-    """``days`` days after the first instant (UTC) of the month after the
-    billing month: extractions from then on count as late."""
-    return next_month_start_utc(year, month) + F.make_interval(days=F.lit(days))
+    """``days`` days (of 24 hours) after the first instant (UTC) of the month
+    after the billing month: extractions from then on count as late. Computed
+    in epoch microseconds, so daylight-saving rules of the session zone
+    cannot shift it."""
+    start = F.unix_micros(next_month_start_utc(year, month))
+    return F.timestamp_micros(start + F.lit(days * 86_400_000_000))
 
 
 def days_after_close(ts: Column, year: Column, month: Column) -> Column:
