@@ -14,10 +14,9 @@ compared word for word. Everything runs as built-in SQL functions.
 """
 
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.window import Window
 
 from ..sources.workspace import materialize, run_folder
-from .texts import ascii_lower, free_names, text_key, with_results
+from .texts import ascii_lower, free_names, merged_spans, text_key, with_results
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: A word in either case with what separates it from the word before.
@@ -97,18 +96,6 @@ def find_windows(docs: DataFrame, text: str, grams: DataFrame) -> DataFrame:
     return found.select("text_key", "start", "size", "gram").distinct()
 
 
-def merged_spans(found: DataFrame) -> DataFrame:
-    """``(text_key, spans)``: overlapping ``(start, end)`` rows of a text merged
-    into an ordered array of disjoint spans."""
-    order = Window.partitionBy("text_key").orderBy("start", "end")
-    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    fresh = F.when(before >= F.col("start"), 0).otherwise(1)
-    return (found.withColumn("fresh", fresh)
-            .withColumn("island", F.sum("fresh").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy("text_key", "island").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-            .groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")))
-
-
 def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
                   item_text: str = "text", window: int = 10) -> DataFrame:
     """One row per distinct contaminated text: ``text_key``, ``spans`` (word

@@ -7,7 +7,7 @@ Every job takes the session and the folder with the tables
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import table_path
-from . import decontamination
+from . import decontamination, secrets, sharding, simhash
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -23,3 +23,33 @@ def contamination_report(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its 64-bit fingerprint over three-word shingles and the
+    smallest document id in its group of near-duplicates."""
+    found = simhash.near_duplicates(documents(spark, root))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def secret_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the secrets of each kind and where all of them lie."""
+    labelled = secrets.label_secrets(documents(spark, root).select("doc_id", "text"))
+    named = {k.name for k in secrets.KINDS}
+    count = lambda name: F.size(F.filter("secrets", lambda s: s["kind"] == name)).cast("long")
+    spelled = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return labelled.select(
+        "doc_id", *[count(name).alias(f"n_{name}") for name in (k.name for k in secrets.KINDS)],
+        F.sha2(spelled(F.filter("secrets", lambda s: s["kind"].isin(*named))), 256).alias("base_sha256"),
+        spelled(F.col("secrets")).alias("spans"))
+
+
+def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Where the seeded shuffle puts each document among 16 shards whose
+    document counts are at most one apart."""
+    placed = sharding.shuffle_into_shards(documents(spark, root).select("doc_id", "text"), shards=16)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
