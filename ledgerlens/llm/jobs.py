@@ -1,19 +1,28 @@
 """The corpus operations run over the stored tables.
 
 Every job takes the session and the folder with the tables
-(``<root>/documents.parquet`` and so on) and covers the whole table.
+(``<root>/documents.parquet`` and so on) and covers the whole table. Jobs that
+encode texts look for the tokenizer's file in the folder ``tokenizers``, by
+default the one that the environment variable ``TOKENIZER_DIR`` names.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import table_path
-from . import decontamination, secrets, sharding, simhash
+from ..sources.workspace import run_folder
+from . import decontamination, packing, secrets, sharding, simhash, token_files
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "documents"))
 
 
+def tokenizer_file(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def contamination_report(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the words inside benchmark passages of ten words and a
     digest of the benchmark items they come from."""
@@ -53,3 +62,22 @@ def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048
+    token ids."""
+    packed = packing.pack_documents(documents(spark, root), tokenizer_file(tokenizers, "word_bpe_49k.json"),
+                                    capacity=2048, end=0, with_ids=False)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def token_file_index(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the corpus as token files, read them back, and list where each
+    document starts, its length and a checksum of its ids."""
+    docs = documents(spark, root)
+    path = token_files.write_token_files(docs, f"{run_folder(spark, 'token_files')}/segments",
+                                         tokenizer_file(tokenizers, "byte_bpe_50k.json"), end=2)
+    stored = token_files.read_token_files(spark, path)
+    return stored.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "start", "n_tokens",
+                         F.crc32("ids").alias("ids_crc32"))
