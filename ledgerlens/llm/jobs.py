@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import table_path
 from ..sources.workspace import run_folder
-from . import decontamination, packing, secrets, sharding, simhash, token_files
+from . import decontamination, language, packing, secrets, sharding, simhash, token_files
+from .texts import fold
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -81,3 +82,13 @@ def token_file_index(spark: SparkSession, root: str, tokenizers: str | None = No
     stored = token_files.read_token_files(spark, path)
     return stored.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "start", "n_tokens",
                          F.crc32("ids").alias("ids_crc32"))
+
+
+def language_report(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, by models of the labelled documents in
+    four of five folds; the fifth, ``held_out``, shows how well they do."""
+    docs = documents(spark, root).select("doc_id", "text", "lang").withColumn("held_out", fold(F.col("doc_id")) == 0)
+    models = language.train_language_models(docs.where("not held_out"))
+    labelled = language.label_languages(docs.select("doc_id", "text", "held_out"), models)
+    return labelled.select("doc_id", "held_out", F.col("language").alias("lang_pred"), F.col("confidence").alias("score"),
+                           "rejected")
