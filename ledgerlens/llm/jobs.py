@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import table_path
 from ..sources.workspace import run_folder
-from . import decontamination, language, packing, secrets, sharding, simhash, token_files
+from . import decontamination, language, packing, scoring, secrets, sharding, simhash, token_files
 from .texts import fold
 
 
@@ -92,3 +92,12 @@ def language_report(spark: SparkSession, root: str) -> DataFrame:
     labelled = language.label_languages(docs.select("doc_id", "text", "held_out"), models)
     return labelled.select("doc_id", "held_out", F.col("language").alias("lang_pred"), F.col("confidence").alias("score"),
                            "rejected")
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is under a model of the documents in four of
+    five folds; the fifth is ``held_out``."""
+    docs = documents(spark, root).select("doc_id", "text")
+    scored = scoring.score_texts(docs, docs.where(fold(F.col("doc_id")) != 1))
+    return scored.select("doc_id", (fold(F.col("doc_id")) == 1).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
