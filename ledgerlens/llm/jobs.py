@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import table_path
 from ..sources.workspace import run_folder
-from . import decontamination, language, packing, scoring, secrets, sharding, simhash, token_files
+from . import decontamination, digests, language, packing, scoring, secrets, sharding, simhash, token_files
 from .texts import fold
 
 
@@ -101,3 +101,9 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = scoring.score_texts(docs, docs.where(fold(F.col("doc_id")) != 1))
     return scored.select("doc_id", (fold(F.col("doc_id")) == 1).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def digest_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's similarity digest, and how near it is to that of the
+    half-replaced text and of the next document."""
+    return digests.compare_with_next(documents(spark, root))
