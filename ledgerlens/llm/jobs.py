@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import table_path
 from ..sources.workspace import run_folder
-from . import decontamination, digests, language, packing, scoring, secrets, sharding, simhash, token_files
+from . import decontamination, digests, extraction, language, packing, scoring, secrets, sharding, simhash, token_files
 from .texts import fold
 
 
@@ -107,3 +107,10 @@ def digest_stability(spark: SparkSession, root: str) -> DataFrame:
     """Every document's similarity digest, and how near it is to that of the
     half-replaced text and of the next document."""
     return digests.compare_with_next(documents(spark, root))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every stored web page, as text."""
+    pages = spark.read.parquet(table_path(root, "pages")).select("page_id", "url", "html")
+    return extraction.extract_main_text(pages).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
