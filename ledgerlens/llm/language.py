@@ -24,7 +24,8 @@ from .texts import free_names, with_results
 SAMPLE_DOCS = 1000
 ORDER = 4
 #: Words whose scores a worker keeps; results never depend on it.
-MAX_KEPT = 500_000
+MAX_KEPT = 300_000
+STRIDE = 500
 UNDETERMINED = "und"
 
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
@@ -139,7 +140,7 @@ class LanguageModels:
         every = set().union(*split)
         new = list(every.difference(self.kept))
         if len(self.kept) + len(new) > MAX_KEPT:
-            stay = list(every.difference(new))
+            stay = [w for w in every if w in self.kept]
             self.scores = self.scores[[self.kept[w] for w in stay]]
             self.kept = {w: i for i, w in enumerate(stay)}
         if new:
@@ -225,7 +226,9 @@ def label_languages(docs: DataFrame, models: LanguageModels, text: str = "text")
 
     @F.pandas_udf(PREDICTION)
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return shared.value.predict(texts)
+        # Texts cut into words take many times their memory.
+        parts = [shared.value.predict(texts[at:at + STRIDE]) for at in range(0, len(texts), STRIDE)]
+        return pd.concat(parts, ignore_index=True) if parts else shared.value.predict(texts)
 
     (found,) = free_names(docs, "found")
     return with_results(docs.withColumn(found, predict(F.col(f"`{text}`"))), {

@@ -14,7 +14,8 @@ from functools import lru_cache
 
 #: Words whose ids a worker keeps, at about 200 bytes each. When they are too
 #: many it goes on with those of the latest texts; ids never depend on it.
-MAX_KEPT = 1_000_000
+MAX_KEPT = 800_000
+STRIDE = 500
 
 #: A space between two characters that are not white space, and a space beside
 #: other white space.
@@ -49,7 +50,12 @@ class WordEncoder:
         return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """The ids of each text; none for NULL."""
+        """The ids of each text; none for NULL. A few hundred texts at a time are
+        cut into words, which take many times the memory of their text."""
+        texts = list(texts)
+        return [ids for at in range(0, len(texts), STRIDE) for ids in self._encode(texts[at:at + STRIDE])]
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         split = [words_of(text or "") for text in texts]
         new = set().union(*split).difference(self.kept)
         if len(self.kept) + len(new) > MAX_KEPT:
