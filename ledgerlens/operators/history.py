@@ -71,11 +71,12 @@ def _segment_keys(df: DataFrame, ids_per_segment: int = IDS_PER_SEGMENT) -> Data
     # spread over tasks; the prefix cannot begin a real customer id.
     ckey = F.coalesce(
         F.col("customer_id"),
-        F.concat(F.lit("\u0000"), F.col("invoice_id").cast("string"), F.lit("\u0000"),
-                 F.col("extracted_at").cast("string")))
+        F.concat(F.lit("\u0000"), F.coalesce(F.col("invoice_id").cast("string"), F.lit("")), F.lit("\u0000"),
+                 F.coalesce(F.col("extracted_at").cast("string"), F.lit(""))))
     return df.withColumns({"_ckey": ckey,
                            "_mkey": periods.month_sort_key(F.col("month_num")),
-                           "_sub": F.floor(F.col("invoice_id") / F.lit(ids_per_segment))})
+                           # Invoices without an id sort first, in a segment of their own.
+                           "_sub": F.coalesce(F.floor(F.col("invoice_id") / F.lit(ids_per_segment)), F.lit(-1))})
 
 
 def order_history(df: DataFrame, ids_per_segment: int = IDS_PER_SEGMENT,

@@ -33,7 +33,7 @@ def null_profile(invoices: DataFrame) -> DataFrame:
     for f in fields:
         aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"{f.name}__null"))
         if isinstance(f.dataType, T.StringType):
-            aggs.append(F.count_if(F.col(f.name).rlike(r"^[\x00-\x20]*$")).alias(f"{f.name}__blank"))
+            aggs.append(F.count_if(F.col(f.name).rlike(r"^[\x00-\x20]*\z")).alias(f"{f.name}__blank"))
         else:
             aggs.append(F.lit(0).cast("bigint").alias(f"{f.name}__blank"))
     wide = invoices.agg(*aggs)

@@ -191,9 +191,10 @@ def query_vectors(stored: DataFrame, model: str, dims: int = vec.DEFAULT_DIMENSI
 
 
 def nearest_documents(queries: DataFrame, corpus: DataFrame, k: int = 5,
-                      query_key: str = "question_id") -> DataFrame:
-    """The ``k`` nearest documents of every query by squared L2 distance."""
-    return neighbors.nearest_neighbors(queries, corpus, k, query_key, "doc_id")
+                      query_key: str = "question_id", rank_digits: int | None = None) -> DataFrame:
+    """The ``k`` nearest documents of every query by squared L2 distance; those
+    that agree to ``rank_digits`` decimals, if given, rank by document id."""
+    return neighbors.nearest_neighbors(queries, corpus, k, query_key, "doc_id", rank_digits=rank_digits)
 
 
 def assemble_context(questions: DataFrame, hits: DataFrame, texts: DataFrame,
@@ -209,9 +210,10 @@ def assemble_context(questions: DataFrame, hits: DataFrame, texts: DataFrame,
                       .agg(F.array_sort(F.collect_list(F.struct("rank", "text", "doc_id"))).alias("_hits")))
     joined = questions.select(query_key).join(per_q, query_key, "left")
     joined_text = F.array_join(F.transform(F.col("_hits"), lambda h: h["text"]), "\n")
-    context = F.when(F.coalesce(joined_text, F.lit("")) == "", F.lit(NO_CONTEXT)).otherwise(joined_text)
+    has_text = F.coalesce(F.exists("_hits", lambda h: h["text"].isNotNull()), F.lit(False))
+    context = F.when(has_text, joined_text).otherwise(F.lit(NO_CONTEXT))
     return joined.select(query_key, context.alias("context"),
-                         F.coalesce(F.size("_hits"), F.lit(0)).cast("int").alias("n_hits"),
+                         F.coalesce(F.array_size("_hits"), F.lit(0)).cast("int").alias("n_hits"),
                          F.coalesce(F.transform(F.col("_hits"), lambda h: h["doc_id"]),
                                     F.array().cast("array<string>")).alias("top_doc_ids"))
 

@@ -44,6 +44,7 @@ def quarantine_invoices(spark: SparkSession, root: str) -> DataFrame:
     labelled = quality.validate_invoices(_invoices(spark, root), read_table(spark, root, "plan_tiers"))
     folder = run_folder(spark, "invoice_validation")
     labelled.write.mode("overwrite").partitionBy("is_valid").parquet(folder)
-    stored = spark.read.parquet(folder)
+    # The declared schema also reads a table without rows, which has no files.
+    stored = spark.read.schema(labelled.schema).parquet(folder)
     return stored.select("invoice_id", "extracted_at", "source_path",
                          F.col("is_valid").cast("boolean").alias("is_valid"), "reasons")

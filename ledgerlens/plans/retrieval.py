@@ -94,10 +94,15 @@ def nearest_summaries_approx(spark: SparkSession, root: str) -> DataFrame:
     return approx_neighbors.approximate_nearest_neighbors(queries, corpus, K)
 
 
-def _stored_contexts(spark: SparkSession, root: str) -> DataFrame:
+def _stored_contexts(spark: SparkSession, root: str, questions: DataFrame | None = None) -> DataFrame:
+    """Contexts of the given questions, by default of all; only theirs are searched."""
     queries, corpus = _stored_search(spark, root)
+    if questions is None:
+        questions = read_table(spark, root, "questions")
+    else:
+        queries = queries.join(questions.select("question_id"), "question_id", "left_semi")
     hits = retrieval.nearest_documents(queries, corpus, K)
-    return retrieval.assemble_context(read_table(spark, root, "questions"), hits, corpus)
+    return retrieval.assemble_context(questions, hits, corpus)
 
 
 def question_contexts(spark: SparkSession, root: str) -> DataFrame:
@@ -114,9 +119,10 @@ def question_prompts(spark: SparkSession, root: str) -> DataFrame:
     return _prompts(spark, root).select("question_id", "messages")
 
 
-def generate_rag_answers(spark: SparkSession, root: str) -> DataFrame:
-    """One completion per question prompt, with the offline generator."""
-    return retrieval.generate_answers(_prompts(spark, root))
+def generate_rag_answers(spark: SparkSession, root: str, generator=None) -> DataFrame:
+    """One completion per question prompt, by ``generator`` (see
+    ``retrieval.generate_answers``) or the offline one."""
+    return retrieval.generate_answers(_prompts(spark, root), generator)
 
 
 def retrieve_question_context(spark: SparkSession, root: str) -> DataFrame:
@@ -130,29 +136,31 @@ def retrieve_question_context(spark: SparkSession, root: str) -> DataFrame:
     embedded = materialize(
         retrieval.embed_with_hash_encoder(questions.where(F.col("question").isNotNull()), "question")
         .select("question_id", "embedding"), f"{folder}/question_vectors")
-    hits = retrieval.nearest_documents(embedded, corpus, K)
+    # Stored vectors are floats: equal distances agree to about six decimals.
+    hits = retrieval.nearest_documents(embedded, corpus, K, rank_digits=6)
     return retrieval.assemble_context(questions, hits, corpus).select(
         "question_id", "top_doc_ids", "context")
 
 
-def hosted_embeddings(spark: SparkSession, root: str) -> DataFrame:
+def hosted_embeddings(spark: SparkSession, root: str, encoder=retrieval.hash_encoder,
+                      model: str = "hash-256") -> DataFrame:
     """Embed summary sentences and questions with one batch encoder.
 
-    A hosted model client plugs in as ``encoder``; here the offline hash
-    encoder stands in, called through the same batched Python path.
+    A hosted model client plugs in as ``encoder`` with its ``model`` name; the
+    offline hash encoder is the default, called through the same batched path.
     """
     docs = _corpus(spark, root).select(F.col("doc_id").alias("item_id"),
                                        F.lit("document").alias("kind"), "text")
     qs = read_table(spark, root, "questions").select(
         F.col("question_id").cast("string").alias("item_id"), F.lit("question").alias("kind"),
         F.col("question").alias("text"))
-    return retrieval.embed_texts(docs.unionByName(qs), "text", encoder=retrieval.hash_encoder,
-                                 model="hash-256").select("item_id", "kind", "embedding", "model")
+    return retrieval.embed_texts(docs.unionByName(qs), "text", encoder=encoder,
+                                 model=model).select("item_id", "kind", "embedding", "model")
 
 
-def answer_question_table(spark: SparkSession, root: str, compat: bool = False) -> DataFrame:
+def answer_question_table(spark: SparkSession, root: str, compat: bool = False, generator=None) -> DataFrame:
     """One answer per question: analytical questions from aggregates, the
-    others from retrieved context and the (offline) generator. ``compat``
+    others from retrieved context and ``generator`` (offline by default). ``compat``
     uses the legacy routing, slots, wording and tax-based revenue."""
     invoices = read_table(spark, root, "invoices")
     questions = read_table(spark, root, "questions")
@@ -162,9 +170,9 @@ def answer_question_table(spark: SparkSession, root: str, compat: bool = False)
         tagged, events, event_ops.dated_invoices(invoices), compat).select(
         "question_id", F.lit("ANALYTICAL").alias("intent"), "answer")
     rag = tagged.where(F.col("intent") == "RAG").select("question_id", "question")
-    contexts = _stored_contexts(spark, root).select("question_id", "context")
+    contexts = _stored_contexts(spark, root, rag).select("question_id", "context")
     prompts = retrieval.build_prompts(rag.join(contexts, "question_id", "left"))
-    generated = retrieval.generate_answers(prompts).select(
+    generated = retrieval.generate_answers(prompts, generator).select(
         "question_id", F.lit("RAG").alias("intent"), "answer")
     unasked = tagged.where(F.col("intent").isNull()).select(
         "question_id", F.lit(None).cast("string").alias("intent"), F.lit(None).cast("string").alias("answer"))

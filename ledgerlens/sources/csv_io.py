@@ -24,6 +24,8 @@ def write_invoices_csv(df: DataFrame, path: str, single_file: bool = False) -> N
     out = df.repartition(1) if single_file else df
     (out.write.mode("overwrite")
         .options(**_CSV_OPTIONS)
+        # A file with line breaks in its values is read by one task.
+        .option("maxRecordsPerFile", 0 if single_file else 500_000)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path))
