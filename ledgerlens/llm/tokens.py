@@ -12,8 +12,8 @@ from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
-#: Words whose ids a worker keeps, at about 200 bytes each. When they are too
-#: many it goes on with those of the latest texts; ids never depend on it.
+#: Words whose ids a worker keeps, at about 200 bytes each. When half as many are
+#: new, those not used since the last time are let go; ids never depend on it.
 MAX_KEPT = 800_000
 STRIDE = 500
 
@@ -45,6 +45,8 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.lead = " " if self._plain("a b") != self._plain("a") + self._plain("b") else ""
         self.kept: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+        self.marks = {mark: self._plain(mark) for mark in ".,!?"}
 
     def _plain(self, text: str) -> bytes:
         return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -57,15 +59,26 @@ class WordEncoder:
 
     def _encode(self, texts: list[str | None]) -> list[bytes]:
         split = [words_of(text or "") for text in texts]
+        if len(self.kept) > MAX_KEPT // 2:
+            self.earlier, self.kept = self.kept, {}
         new = set().union(*split).difference(self.kept)
-        if len(self.kept) + len(new) > MAX_KEPT:
-            self.kept = {w: self.kept[w] for w in set().union(*split).difference(new)}
-        found = self.tokenizer.encode_batch_fast([self.lead + w for w in new], add_special_tokens=False)
-        self.kept.update(zip(new, [packed(e.ids) for e in found]))
+        known = new.intersection(self.earlier)
+        self.kept.update((w, self.earlier[w]) for w in known)
+        self._learn(new - known)
         ids = self.kept.__getitem__
         return [self._plain(words[0]) + b"".join(map(ids, words[1:])) for words in split]
 
 
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words. A mark after a letter or digit is never merged with
+        it, so a word that ends in one is its stem and the mark."""
+        marked = {w for w in words if w[-1:] in self.marks and w[-2:-1].isalnum()}
+        stems = [w for w in (words - marked) | {w[:-1] for w in marked} if w not in self.kept]
+        found = self.tokenizer.encode_batch_fast([self.lead + w for w in stems], add_special_tokens=False)
+        self.kept.update(zip(stems, [packed(e.ids) for e in found]))
+        self.kept.update([(w, self.kept[w[:-1]] + self.marks[w[-1]]) for w in marked])
+
+
 @lru_cache(maxsize=2)
 def encoder(model: bytes) -> WordEncoder:
     """The worker's encoder for a tokenizer file's contents."""
