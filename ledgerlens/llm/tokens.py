@@ -1,9 +1,9 @@
 """Encoding texts with a public tokenizer file, word by word.
 
-Byte-pair encoding never merges across a single space between two other
-characters, so a text's ids are those of its words. The words of a corpus
-repeat far more than its texts: each worker encodes a word once and keeps its
-ids, packed as little-endian unsigned 32-bit integers.
+Byte-pair encoding never merges across a single space or line break between
+two other characters, so a text's ids are those of its words. The words of a
+corpus repeat far more than its texts: each worker encodes a word once and
+keeps its ids, packed as little-endian unsigned 32-bit integers.
 """
 
 import os
@@ -17,15 +17,19 @@ from functools import lru_cache
 MAX_KEPT = 800_000
 STRIDE = 500
 
-#: A space between two characters that are not white space, and a space beside
-#: other white space.
-BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
+#: A space, or the place before a line break, between two characters that are
+#: not white space; a space and a line break beside other white space.
+BOUNDARY = re.compile(r"(?<=\S) (?=\S)|(?<=\S)(?=\n\S)")
 CROWDED = re.compile(r" (?:\s|(?<=\s ))")
+CROWDED_BREAK = re.compile(r"\n(?:\s|(?<=\s\n))")
 
 
 def words_of(text: str) -> list[str]:
-    """``text`` cut at its boundaries; the spaces there are left out."""
-    return BOUNDARY.split(text) if text[:1] == " " or text[-1:] == " " or CROWDED.search(text) else text.split(" ")
+    """``text`` cut at its boundaries. The spaces there are left out; a line
+    break starts the word after it."""
+    if text[:1].isspace() or text[-1:].isspace() or CROWDED.search(text) or CROWDED_BREAK.search(text):
+        return BOUNDARY.split(text)
+    return text.replace("\n", " \n").split(" ")
 
 
 def packed(ids: list[int]) -> bytes:
@@ -34,7 +38,7 @@ def packed(ids: list[int]) -> bytes:
 
 class WordEncoder:
     """Encodes texts like the tokenizer itself, with special tokens' strings
-    taken as ordinary text. ``lead`` is what a word after a boundary starts
+    taken as ordinary text. ``lead`` is what a word after a space starts
     with: the space, for tokenizers that keep it."""
 
     def __init__(self, model: bytes):
@@ -62,19 +66,19 @@ class WordEncoder:
         if len(self.kept) > MAX_KEPT // 2:
             self.earlier, self.kept = self.kept, {}
         new = set().union(*split).difference(self.kept)
-        known = new.intersection(self.earlier)
+        known = new & self.earlier.keys()
         self.kept.update((w, self.earlier[w]) for w in known)
         self._learn(new - known)
         ids = self.kept.__getitem__
         return [self._plain(words[0]) + b"".join(map(ids, words[1:])) for words in split]
 
-
     def _learn(self, words: set[str]) -> None:
         """Encode new words. A mark after a letter or digit is never merged with
         it, so a word that ends in one is its stem and the mark."""
         marked = {w for w in words if w[-1:] in self.marks and w[-2:-1].isalnum()}
         stems = [w for w in (words - marked) | {w[:-1] for w in marked} if w not in self.kept]
-        found = self.tokenizer.encode_batch_fast([self.lead + w for w in stems], add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast([w if w[:1] == "\n" else self.lead + w for w in stems],
+                                                 add_special_tokens=False)
         self.kept.update(zip(stems, [packed(e.ids) for e in found]))
         self.kept.update([(w, self.kept[w[:-1]] + self.marks[w[-1]]) for w in marked])
 
