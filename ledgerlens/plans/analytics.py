@@ -130,21 +130,14 @@ def invoice_gaps(spark: SparkSession, root: str) -> DataFrame:
     return reports.invoice_gaps(_events(spark, root))
 
 
-def _churn_rate(spark: SparkSession, root: str, key: str, drop_null: bool) -> DataFrame:
-    events = _events(spark, root)
-    current = reports.customer_current_plan(events)
-    labels = churn_ops.customer_churn(event_ops.dated_invoices(read_table(spark, root, "invoices")))
-    return reports.churn_rate_by(current, labels, key, drop_null)
-
-
 def churn_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Churn rate per city of each customer's latest invoice."""
-    return _churn_rate(spark, root, "city", True)
+    return reports.churn_rate_by(_dated(spark, root), "city", True)
 
 
 def churn_by_last_plan(spark: SparkSession, root: str) -> DataFrame:
     """Churn rate per plan of each customer's latest invoice."""
-    return _churn_rate(spark, root, "plan", False)
+    return reports.churn_rate_by(_dated(spark, root), "plan", False)
 
 
 def plan_revenue_by_year(spark: SparkSession, root: str) -> DataFrame:

@@ -53,3 +53,8 @@ def test_events_read_invoices_rows_once(spark, data_dir):
     full_width = [line for line in plan.splitlines()
                   if "FileScan parquet" in line and "printed_total" in line]
     assert len(full_width) == 1
+
+
+@pytest.mark.parametrize("name", ["churn_by_city", "churn_by_last_plan"])
+def test_churn_rates_build_no_history(spark, data_dir, name):
+    assert "Window" not in executed_plan(getattr(analytics, name)(spark, os.path.join(data_dir, "sf0.001")))
