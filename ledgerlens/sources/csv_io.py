@@ -62,14 +62,36 @@ def read_invoices_csv(spark: SparkSession, path: str, schema: T.StructType = INV
     return raw.select(*cols)
 
 
-def read_summaries_csv(spark: SparkSession, city_path: str, customer_path: str):
-    """Stored city and customer summaries, with declared types."""
-    city = T.StructType([
-        T.StructField("city", T.StringType()), T.StructField("total_users", T.LongType()),
-        T.StructField("total_revenue", T.DecimalType(28, 2)), T.StructField("avg_bill", T.DoubleType())])
-    customer = T.StructType([
-        T.StructField("customer_id", T.StringType()), T.StructField("total_paid", T.DecimalType(28, 2)),
-        T.StructField("avg_monthly_bill", T.DoubleType()), T.StructField("active_months", T.LongType()),
-        T.StructField("max_bill", T.DecimalType(18, 2)), T.StructField("min_bill", T.DecimalType(18, 2))])
-    reader = spark.read.options(**_CSV_OPTIONS)
-    return reader.schema(city).csv(city_path), reader.schema(customer).csv(customer_path)
+_CITY_TOTALS = T.StructType([
+    T.StructField("city", T.StringType()), T.StructField("total_users", T.LongType()),
+    T.StructField("total_revenue", T.DecimalType(28, 2)), T.StructField("n_billed", T.LongType()),
+    T.StructField("avg_bill", T.DoubleType())])
+_CUSTOMER_REVENUE = T.StructType([
+    T.StructField("customer_id", T.StringType()), T.StructField("total_paid", T.DecimalType(28, 2)),
+    T.StructField("avg_monthly_bill", T.DoubleType()), T.StructField("active_months", T.LongType()),
+    T.StructField("max_bill", T.DecimalType(18, 2)), T.StructField("min_bill", T.DecimalType(18, 2))])
+# Names come back as they are, spaces at their ends included.
+_SUMMARY_OPTIONS = {**_CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_summaries_csv(city_totals: DataFrame, customer_revenue: DataFrame, city_path: str,
+                        customer_path: str) -> None:
+    """Store both summaries as CSV with a header, each in a new folder. Cities
+    keep ``n_billed``, so that their averages can be printed exactly."""
+    for df, schema, path in ((city_totals, _CITY_TOTALS, city_path),
+                             (customer_revenue, _CUSTOMER_REVENUE, customer_path)):
+        (df.select(*schema.names).write.options(**_SUMMARY_OPTIONS)
+           .option("maxRecordsPerFile", 500_000).csv(path))
+
+
+def read_summaries_csv(spark: SparkSession, city_path: str, customer_path: str) -> tuple[DataFrame, DataFrame]:
+    """The city and customer summaries of ``write_summaries_csv``, ready for
+    ``retrieval.city_documents`` and ``retrieval.customer_documents``.
+
+    CSV does not tell an empty text from a missing one. Summaries have no row
+    for a missing city or customer, so a blank name is an empty one.
+    """
+    reader = spark.read.options(**_SUMMARY_OPTIONS).option("multiLine", "true")
+    named = lambda df, name: df.withColumn(name, F.coalesce(name, F.lit("")))
+    return (named(reader.schema(_CITY_TOTALS).csv(city_path), "city"),
+            named(reader.schema(_CUSTOMER_REVENUE).csv(customer_path), "customer_id"))
