@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import answers, approx_neighbors, retrieval, summaries
 from ..operators import events as event_ops
+from ..sources.csv_io import read_summaries_csv, write_summaries_csv
 from ..sources.tables import read_table
 from ..sources.vector_store import append_new_documents, save_vector_table
 from ..sources.workspace import materialize, run_folder
@@ -53,6 +54,18 @@ def build_vector_index(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def index_stored_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Store the city and customer summaries as CSV and build the index from
+    those files alone; returns the stored rows."""
+    dated, folder = _dated(spark, root), run_folder(spark, "stored_summaries")
+    paths = f"{folder}/cities", f"{folder}/customers"
+    write_summaries_csv(summaries.city_totals(dated), summaries.customer_revenue(dated), *paths)
+    cities, customers = read_summaries_csv(spark, *paths)
+    corpus = retrieval.document_corpus(retrieval.city_documents(cities), retrieval.customer_documents(customers))
+    rows = retrieval.embed_with_hash_encoder(corpus).select("doc_id", "text", "embedding", "model")
+    return materialize(rows, f"{folder}/index")
+
+
 def append_vector_index(spark: SparkSession, root: str, collection_path: str) -> DataFrame:
     """Append newly built documents to the collection at
     ``collection_path``; documents already in it are left as they are, even
