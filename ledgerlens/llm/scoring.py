@@ -4,75 +4,79 @@ Training texts are counted in two parts. Maximum-likelihood estimates come from
 one, and expectation-maximisation on the counts of the other learns how much to
 trust them. Scores then use the counts of both.
 
-The most frequent words are symbols of their own and all other words share one,
-so the bigram counts fit a square table of fixed size however large the corpus
-is. A symbol's probability after another mixes the bigram and the unigram
-estimate, with weights for each bucket of contexts of similar frequency. A word
-behind the shared symbol gets its share of that symbol's count, mixed with a
-uniform share for all words, seen or not. Its count is joined to the texts that
-use it; no such word makes up more than one part in ``SYMBOLS`` of the corpus,
-so the join has no hot key.
+A word's probability after another mixes the share of that pair among the pairs
+of its first word with the word's own probability, which mixes its share of all
+tokens with a uniform share for all words, seen or not. The weight of the pairs
+depends on how often the first word was seen.
+
+All pairs of words are counted. A text's score is that of as many unseen words,
+plus a gain for each of its words and pairs that were seen. Words and pairs go
+by 64-bit hashes. The gains of common ones are sent to every worker; those of
+all others are joined, and none of these is frequent enough to be a hot key.
 """
 
-from collections import Counter
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+import xxhash
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ..sources.workspace import materialize, run_folder
-from .texts import ascii_lower
 
-#: Size of the symbol table: other words, the end of a text, and frequent words.
-SYMBOLS = 2048
-OTHER, END = 0, 1
+#: A word or pair is common if it is more than one in so many tokens, which
+#: bounds how many there are.
+COMMON = 1_000_000
 ROUNDS = 30
+#: Texts that are cut into words at a time, which bounds memory.
+STRIDE = 1000
+#: Stands for the end of a text; no word has a space.
+END = b" "
 
 
-class Totals(NamedTuple):
-    """Of the training texts: tokens, with one end per text, and distinct ones."""
-    tokens: int
-    types: int
+def tokens(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word and end of the texts: the number of its text, the hash of
+    the token before it, and its own. An end comes before the first word."""
+    split = [[*t.encode("utf-8", "surrogatepass").lower().split(), END] for t in texts]
+    sizes = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
+    hashes = map(xxhash.xxh3_64_intdigest, chain.from_iterable(split))
+    word = np.fromiter(hashes, dtype=np.uint64, count=sizes.sum()).view(np.int64)
+    return np.repeat(np.arange(len(split)), sizes), np.roll(word, 1), word
 
 
-def word_counts(train: DataFrame) -> DataFrame:
-    """``(word, kept, deleted)``: how often each word of ``train(text,
-    deleted)`` occurs in either part."""
-    words = F.split(ascii_lower(F.col("text")), r"[\x20\x09-\x0D]+")
-    return (train.select("deleted", F.explode(words).alias("word")).where("word != ''")
-            .groupBy("word").agg(F.count_if(~F.col("deleted")).alias("kept"), F.count_if("deleted").alias("deleted")))
+def pair_hashes(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    turned = word.view(np.uint64)
+    return before ^ (turned << np.uint64(1) | turned >> np.uint64(63)).view(np.int64)
 
 
-def symbols_of(text: str | None, symbols: dict[bytes, int]) -> tuple[list[bytes], np.ndarray]:
-    """The words of a text and their symbols, with the end of a text before and after."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    found = np.empty(len(words) + 2, dtype=np.int64)
-    found[0] = found[-1] = END
-    found[1:-1] = [symbols.get(w, OTHER) for w in words]
-    return words, found
+def pair_hash(before: str, word: str) -> Column:
+    """``pair_hashes`` as an expression."""
+    return F.col(before).bitwiseXOR(F.shiftleft(word, 1).bitwiseOR(F.shiftrightunsigned(word, 63)))
 
 
-def bigram_counts(train: DataFrame, symbols: dict[bytes, int]) -> np.ndarray:
-    """Counts by part (kept, deleted), symbol before and symbol."""
+def pair_counts(train: DataFrame) -> DataFrame:
+    """``(before, word, kept, deleted)``: how often each pair of tokens of
+    ``train(text, deleted)`` occurs in either part."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(2 * SYMBOLS * SYMBOLS, dtype=np.int64)
         for batch in batches:
-            for deleted in (False, True):
-                found = [symbols_of(t, symbols)[1] for t in batch["text"][batch["deleted"] == deleted]]
-                if found:
-                    pairs = np.concatenate([f[:-1] * SYMBOLS + f[1:] for f in found]) + deleted * SYMBOLS * SYMBOLS
-                    np.add.at(counts, pairs, 1)
-        seen = np.flatnonzero(counts)
-        yield pd.DataFrame({"pair": seen, "n": counts[seen]})
-
-    # At most 2 * SYMBOLS ** 2 rows, whatever the size of the corpus.
-    rows = (train.select("text", "deleted").mapInPandas(count, "pair int, n long")
-            .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros(2 * SYMBOLS * SYMBOLS, dtype=np.int64)
-    counts[rows["pair"].to_numpy()] = rows["n"].to_numpy()
-    return counts.reshape(2, SYMBOLS, SYMBOLS)
+            for deleted, texts in batch.groupby("deleted")["text"]:
+                for at in range(0, len(texts), STRIDE):
+                    _, before, word = tokens(texts[at:at + STRIDE])
+                    _, first, n = np.unique(pair_hashes(before, word), return_index=True, return_counts=True)
+                    yield pd.DataFrame({"before": before[first], "word": word[first],
+                                        "kept": n * (not deleted), "deleted": n * bool(deleted)})
+
+    return (train.mapInPandas(count, "before long, word long, kept long, deleted long")
+            .groupBy("before", "word").agg(F.sum("kept").alias("kept"), F.sum("deleted").alias("deleted")))
+
+
+def with_word_counts(pairs: DataFrame, words: DataFrame, common: Column, side: str) -> DataFrame:
+    """``pairs`` with ``kept_`` and ``n_`` of the word in the column ``side``."""
+    named = lambda rows: rows.select(F.col("word").alias(side), F.col("kept").alias(f"kept_{side}"), F.col("n").alias(f"n_{side}"))
+    often = F.broadcast(named(words.where(common)))
+    rest = pairs.join(often, side, "left_anti").join(named(words.where(~common)), side)
+    return pairs.join(often, side).unionByName(rest)
 
 
 def mixture(estimates: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -88,23 +92,21 @@ def mixture(estimates: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return weights
 
 
-def transition_logs(counts: np.ndarray) -> np.ndarray:
-    """log10 probability of each symbol (column) after each other (row)."""
-    kept, deleted = counts.astype(float)
-    ratio = lambda a, b: np.divide(a, b, out=np.zeros(np.broadcast(a, b).shape), where=b > 0)
-    single = (kept.sum(axis=0) + 1) / (kept.sum() + SYMBOLS)
-    bucket = np.log2(kept.sum(axis=1) + 1).astype(int)
-    both = kept + deleted
-    overall, after = (both.sum(axis=0) + 1) / (both.sum() + SYMBOLS), ratio(both, both.sum(axis=1, keepdims=True))
-    logs = np.tile(overall, (SYMBOLS, 1))
-    for b in np.unique(bucket[kept.sum(axis=1) > 0]):
-        contexts = np.flatnonzero(bucket == b)
-        row, column = np.nonzero(deleted[contexts])
-        row = contexts[row]
-        pairs = ratio(kept[row, column], kept.sum(axis=1)[row])
-        trust = mixture(np.stack([pairs, single[column]], axis=1), deleted[row, column])
-        logs[contexts] = trust[0] * after[contexts] + trust[1] * overall
-    return np.log10(logs)
+def pair_trust(paired: DataFrame, single: Column) -> list[float]:
+    """Weight of the pairs after a word seen ``2 ** i`` times or more, for each
+    ``i``. ``single`` is the estimate for the second word alone."""
+    # Only the ratio of both estimates matters. In steps of an eighth of a
+    # power of two it has few values, whatever the size of the corpus.
+    ratio = F.when(F.col("kept") > 0, F.round(8 * F.log2(F.col("kept") / F.col("kept_before") / single)))
+    falls = (paired.where("deleted > 0 and kept_before > 0")
+             .groupBy(F.floor(F.log2("kept_before")).alias("size"), ratio.alias("ratio"))
+             .agg(F.sum("deleted").alias("n")).toPandas())
+    if falls.empty:
+        return [0.5] * 64
+    falls["ratio"] = np.exp2(falls["ratio"].astype(float) / 8).fillna(0.0)
+    learned = {size: mixture(np.stack([own["ratio"], np.ones(len(own))], axis=1), own["n"].to_numpy(dtype=float))[0]
+               for size, own in falls.groupby("size")}
+    return np.interp(np.arange(64), list(learned), list(learned.values())).tolist()
 
 
 def score_texts(docs: DataFrame, train: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -120,59 +122,69 @@ def score_texts(docs: DataFrame, train: DataFrame, doc_id: str = "doc_id", text:
     # A fifth of the training texts is deleted from the estimates. Equal texts
     # are on the same side.
     train = train.select(column.alias("text"), (F.pmod(F.xxhash64(column), F.lit(5)) == 0).alias("deleted"))
-    counts = materialize(word_counts(train), f"{folder}/words")
-    both = F.col("kept") + F.col("deleted")
-    seen = counts.agg(F.coalesce(F.sum(both), F.lit(0)).alias("n"), F.count("*").alias("types")).first()
-    frequent = counts.select("word", both.alias("n")).orderBy(F.desc("n"), "word").limit(SYMBOLS - 2).collect()
-    symbols = {r.word.encode(): i for i, r in enumerate(frequent, 2)}
-    pairs = bigram_counts(train, symbols)
-    texts = int(pairs[:, :, END].sum())
-    totals = Totals(seen.n + texts, seen.types + (texts > 0))
-
-    # Words behind the shared symbol: how their deleted tokens fall on counts.
-    rare = counts.join(F.broadcast(spark.createDataFrame([(r.word,) for r in frequent], "word string")), "word", "left_anti")
-    falls = rare.groupBy("kept").agg(F.sum("deleted").alias("deleted"), F.count("*").alias("types")).toPandas()
-    mass, types = float((falls["kept"] * falls["types"]).sum()), float(falls["types"].sum())
-    trust = mixture(np.stack([falls["kept"] / max(mass, 1), np.full(len(falls), 1 / (types + 1))], axis=1),
-                    falls["deleted"].to_numpy(dtype=float)) if len(falls) else np.array([0.0, 1.0])
-    rare_tokens = max(float(pairs[:, :, OTHER].sum()), 1.0)
-
-    base = np.zeros(SYMBOLS)
-    base[END] = texts
-    base[2:2 + len(frequent)] = [r.n for r in frequent]
-    base_log = lambda c: np.log10((c + 0.5) / (totals.tokens + 0.5 * (totals.types + 1)))
-    shared = spark.sparkContext.broadcast((symbols, transition_logs(pairs).astype(np.float32), base_log(base)))
+    pairs = materialize(pair_counts(train), f"{folder}/pairs")
+    words = materialize(pairs.groupBy("word").agg(F.sum("kept").alias("kept"), F.sum("deleted").alias("deleted"))
+                        .withColumn("n", F.col("kept") + F.col("deleted")), f"{folder}/words")
+    falls = words.groupBy("kept").agg(F.sum("deleted").alias("deleted"), F.count("*").alias("types")).toPandas()
+    types, kept = int(falls["types"].sum()), max(int((falls["kept"] * falls["types"]).sum()), 1)
+    total = int((falls["kept"] * falls["types"] + falls["deleted"]).sum())
+    seen, uniform = mixture(np.stack([falls["kept"] / kept, np.full(len(falls), 1 / (types + 1))], axis=1),
+                            falls["deleted"].to_numpy(dtype=float)).tolist() if types else (0.0, 1.0)
+    unseen = uniform / (types + 1)
+
+    common = lambda n: n * COMMON > total
+    paired = pairs
+    for side in ("before", "word"):
+        paired = with_word_counts(paired, words, common(F.col("n")), side)
+    trust = pair_trust(paired, seen / kept * F.col("kept_word") + unseen)
+    trusted = lambda n: F.get(F.array(*map(F.lit, trust)), F.floor(F.log2(n)).cast("int"))
+    alone = lambda n: seen / max(total, 1) * F.col(n) + unseen
+    both, weight = F.col("kept") + F.col("deleted"), trusted("n_before")
+    # Every token but the last is also the one before another, and an end is
+    # before the first: what a pair owes to its first word alone is counted there.
+    gains = materialize(
+        words.select(F.col("word").alias("term"), "n", F.log10((1 - trusted("n")) * alone("n") / unseen).alias("gain"),
+                     common(F.col("n")).alias("common"))
+        .unionByName(paired.select(
+            pair_hash("before", "word").alias("term"), F.lit(0).cast("long").alias("n"),
+            F.log10(1 + weight * both / F.col("n_before") / ((1 - weight) * alone("n_word"))).alias("gain"),
+            common(both).alias("common"))), f"{folder}/gains")
+    often = gains.where("common").select("term", "n", "gain").toPandas().sort_values("term")
+    # The last entry adds nothing and stands for all larger hashes.
+    shared = spark.sparkContext.broadcast((np.append(often["term"].to_numpy(dtype=np.int64), np.iinfo(np.int64).max),
+                                           np.append(often["n"].to_numpy(dtype=np.int64), 0),
+                                           np.append(often["gain"].to_numpy(dtype=float), 0.0)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        symbols, after, single = shared.value
+        terms, counts, gain = shared.value
+        base = np.log10(2 * counts + 1)
         for batch in batches:
-            rows = []
-            for key, text in zip(batch["key"], batch["text"]):
-                words, found = symbols_of(text, symbols)
-                others = Counter(w for w, s in zip(words, found[1:-1].tolist()) if s == OTHER)
-                known = found[1:] != OTHER
-                rows.append((key, len(words) + 1, int(known.sum()) if texts else 0, float(single[found[1:]][known].sum()),
-                             float(after[found[:-1], found[1:]].sum(dtype=float)),
-                             [w.decode("utf-8", "surrogatepass") for w in others], list(others.values())))
-            yield pd.DataFrame(rows, columns=["key", "n_tokens", "n_known", "base_score", "score", "words", "times"])
+            for at in range(0, len(batch), STRIDE):
+                part = batch[at:at + STRIDE]
+                row, before, word = tokens(part["text"])
+                own = np.stack([word, pair_hashes(before, word)], axis=1).reshape(-1)
+                of = np.repeat(row, 2)
+                place = np.searchsorted(terms, own)
+                found = terms[place] == own
+                add = lambda values: np.bincount(of[found], values[place[found]], len(part))
+                ends = np.cumsum(np.bincount(of[~found], minlength=len(part)))[:-1]
+                yield pd.DataFrame({
+                    "key": part["key"].to_numpy(), "n_tokens": np.bincount(row, minlength=len(part)),
+                    "n_known": add(counts > 0).astype(np.int64), "base_score": add(base), "score": add(gain),
+                    "terms": np.split(own[~found], ends)})
 
     kind = docs.schema[doc_id].dataType
     scored = materialize(
         docs.select(F.col(f"`{doc_id}`").cast("string").alias("key"), column.alias("text"))
-        .mapInPandas(score, "key string, n_tokens long, n_known long, base_score double, score double, "
-                            "words array<string>, times array<int>")
+        .mapInPandas(score, "key string, n_tokens long, n_known long, base_score double, score double, terms array<long>")
         .withColumn("row", F.monotonically_increasing_id()), f"{folder}/scored")
-    n = F.coalesce("n", F.lit(0))
-    share = trust[0] * n / rare_tokens + float(trust[1]) / (types + 1)
-    times = F.col("times")
-    rest = (scored.select("row", F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("times").alias("times"))))
-            .join(rare.select("word", both.alias("n")), "word", "left")
-            .groupBy("row").agg(
-                F.sum(F.when(n > 0, times).otherwise(0)).alias("more_known"),
-                F.sum(times * F.log10((n + 0.5) / (totals.tokens + 0.5 * (totals.types + 1)))).alias("more_base"),
-                F.sum(times * F.log10(share)).alias("more")))
+    rest = (scored.select("row", F.explode("terms").alias("term")).join(gains.where("not common"), "term")
+            .groupBy("row").agg(F.count_if(F.col("n") > 0).alias("more_known"), F.sum(F.log10(2 * F.col("n") + 1)).alias("more_base"),
+                                F.sum("gain").alias("more")))
     add = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return scored.drop("words", "times").join(rest, "row", "left").select(
+    base = float(np.log10(0.5 / (total + 0.5 * (types + 1))))
+    return scored.drop("terms").join(rest, "row", "left").select(
         F.col("key").cast(kind).alias("doc_id"), "n_tokens", add("n_known", "more_known").alias("n_known"),
-        F.lit(totals.tokens).cast("long").alias("train_tokens"), add("base_score", "more_base").alias("base_score"),
-        add("score", "more").alias("score"))
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("n_tokens") * base + add("base_score", "more_base")).alias("base_score"),
+        (F.col("n_tokens") * float(np.log10(unseen)) + add("score", "more")).alias("score"))

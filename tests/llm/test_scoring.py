@@ -1,9 +1,8 @@
+import itertools
 import math
 import random
 from collections import Counter
 
-import numpy as np
-
 from ledgerlens.llm import scoring as op
 
 
@@ -47,9 +46,31 @@ def test_context_makes_held_out_texts_more_likely(spark):
     assert all(r.score > r.base_score + 50 for r in rows)
 
 
-def test_probabilities_add_up():
-    counts = np.random.default_rng(0).poisson(0.01, (2, op.SYMBOLS, op.SYMBOLS))
-    assert np.allclose((10 ** op.transition_logs(counts)).sum(axis=1), 1)
+def test_probabilities_add_up(spark):
+    rng = random.Random(2)
+    train = [(i, " ".join(rng.choices("aab", k=rng.choice((0, 0, 1, 1, 2))))) for i in range(400)]
+    # All texts of up to seven words, with "z" for the words never seen.
+    every = [" ".join(words) for n in range(8) for words in itertools.product("abz", repeat=n)]
+    docs = spark.createDataFrame(list(enumerate(every)), "doc_id long, text string")
+    rows = op.score_texts(docs, spark.createDataFrame(train, "doc_id long, text string")).collect()
+    assert 0.98 < sum(10 ** r.score for r in rows) < 1.0001
+
+
+def test_context_counts_for_rare_words_too(spark, monkeypatch):
+    rng = random.Random(7)
+    chains = [[f"c{i}x{j}" for j in range(10)] for i in range(600)]
+    train = [" ".join(" ".join(c) for c in rng.sample(chains, 30)) for _ in range(200)]
+    swapped = [c[:4] + [c[5], c[4]] + c[6:] for c in chains]
+    docs = spark.createDataFrame([(i, " ".join(c)) for i, c in enumerate(chains + swapped)], "doc_id long, text string")
+    model = spark.createDataFrame(list(enumerate(train)), "doc_id long, text string")
+    sent = {r.doc_id: r for r in op.score_texts(docs, model).collect()}
+    assert all(sent[i].score > sent[i + 600].score + 3 for i in range(600))
+    assert all(math.isclose(sent[i].base_score, sent[i + 600].base_score) for i in range(600))
+    # Joined gains equal those that are sent to the workers.
+    monkeypatch.setattr(op, "COMMON", 900)
+    for r in op.score_texts(docs, model).collect():
+        assert r.n_known == sent[r.doc_id].n_known
+        assert math.isclose(r.score, sent[r.doc_id].score) and math.isclose(r.base_score, sent[r.doc_id].base_score)
 
 
 def test_empty_tables(spark):
