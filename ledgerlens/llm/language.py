@@ -27,6 +27,8 @@ ORDER = 4
 MAX_KEPT = 300_000
 STRIDE = 500
 UNDETERMINED = "und"
+#: Rejection limits are set for lengths from each power of two to the next.
+BANDS = 32
 
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -104,6 +106,21 @@ def look_up(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> np.ndar
     return values[np.where(keys[at] == hashes, at, len(keys))]
 
 
+def excerpts(text: str) -> list[str]:
+    """The text's words, and up to four runs each of one, two, four and so on
+    of them."""
+    words, size = WORD.findall(text.lower()), 1
+    found = [" ".join(words)]
+    while size < len(words):
+        found += [" ".join(words[at:at + size]) for at in range(0, min(len(words) - size + 1, 4 * size), size)]
+        size *= 2
+    return found
+
+
+def band(sizes: np.ndarray) -> np.ndarray:
+    return np.minimum(np.log2(np.maximum(sizes, 1)).astype(int), BANDS - 1)
+
+
 class LanguageModels:
     """Character models of several languages. ``limits`` and ``sharpness`` come
     from ``calibrate``."""
@@ -113,8 +130,7 @@ class LanguageModels:
         fitted = [kneser_ney(*words[name], order) for name in self.languages]
         self.tables = [(merged([f[n][:2] for f in fitted], 0.0), merged([f[n][2:] for f in fitted], 1.0))
                        for n in range(order)] if fitted else []
-        self.mean = np.zeros(len(self.languages))
-        self.slack = np.full(len(self.languages), np.inf)
+        self.limits = np.full((len(self.languages), BANDS), np.inf)
         self.sharpness = 10.0
         self.kept: dict[str, int] = {}
         self.scores = np.zeros((0, len(self.languages)), dtype=np.float32)
@@ -159,13 +175,22 @@ class LanguageModels:
         """Fit the rejection limits and the confidence on labelled texts."""
         entropy, sizes = self.entropies(texts)
         truth = np.array([self.languages.index(name) for name in languages])
+        parts = [self.entropies(excerpts(text)) for text in texts]
         for column in range(len(self.languages)):
-            own = (truth == column) & (sizes > 0)
-            if own.sum() >= 10:
-                self.mean[column] = np.average(entropy[own, column], weights=sizes[own])
-                # Short texts stray further from the mean. Twice the largest
-                # stray of a known text leaves room for unusual clean ones.
-                self.slack[column] = 2 * max(1.0, ((entropy[own, column] - self.mean[column]) * np.sqrt(sizes[own])).max())
+            own = [part for part, true in zip(parts, truth) if true == column]
+            if not own:
+                continue
+            bits, length = np.concatenate([e[:, column] for e, _ in own]), np.concatenate([n for _, n in own])
+            for at in range(BANDS):
+                there = bits[(length > 0) & (band(length) == at)]
+                if len(there) >= 10:
+                    # Up to a tenth of the texts may be noisy or wrongly
+                    # labelled without moving the limit. Four times the usual
+                    # stray and one bit leave room for unusual clean ones.
+                    middle, high = np.quantile(there, (0.5, 0.9), method="lower")
+                    self.limits[column, at] = middle + 4 * (high - middle) + 1
+                elif at:
+                    self.limits[column, at] = self.limits[column, at - 1]
         if (sizes > 0).any():
             entropy, truth = entropy[sizes > 0], truth[sizes > 0]
             loss = lambda sharp: -np.log(np.maximum(confidence(entropy, sharp)[np.arange(len(truth)), truth], 1e-9)).mean()
@@ -177,12 +202,10 @@ class LanguageModels:
             return pd.DataFrame({"language": [UNDETERMINED] * len(sizes), "confidence": 0.0, "rejected": True})
         best, rows = entropy.argmin(axis=1), np.arange(len(sizes))
         lettered = sizes > 0
-        # Half a bit per character is granted whatever the length.
-        limit = self.mean[best] + 0.5 + self.slack[best] / np.sqrt(np.maximum(sizes, 1))
         return pd.DataFrame({
             "language": np.where(lettered, np.array(self.languages, dtype=object)[best], UNDETERMINED),
             "confidence": np.where(lettered, confidence(entropy, self.sharpness)[rows, best], 0.0),
-            "rejected": ~lettered | (entropy[rows, best] > limit)})
+            "rejected": ~lettered | (entropy[rows, best] > self.limits[best, band(sizes)])})
 
 
 def confidence(entropy: np.ndarray, sharpness: float) -> np.ndarray:

@@ -42,6 +42,19 @@ def test_held_out_texts_are_recognised(spark):
     assert op.label_languages(strange, models).first().rejected
 
 
+def test_noisy_labelled_text_does_not_switch_rejection_off():
+    rng = random.Random(5)
+    known = {name: Counter(" ".join(speak(name, rng) for _ in range(100)).split()) for name in ("aa", "bb")}
+    models = op.LanguageModels({name: (list(n), np.array(list(n.values()), dtype=float)) for name, n in known.items()})
+    labelled = [(speak(name, rng), name) for name in known for _ in range(40)]
+    # The noise is made up for the test.
+    noise = " ".join("".join(rng.choices("qxzjwvyøłß", k=8)) for _ in range(2000))
+    models.calibrate(*map(list, zip(*labelled, (noise, "aa"), (noise, "bb"))))
+    foreign = [speak("cc", rng, words=n) for n in (5, 40, 400)]
+    assert models.predict(foreign)["rejected"].all()
+    assert not models.predict([speak(name, rng, words=n) for name in known for n in (5, 40, 400)])["rejected"].any()
+
+
 def test_no_labelled_rows(spark):
     docs = spark.createDataFrame([("some text", None)], "text string, lang string")
     models = op.train_language_models(docs)
