@@ -3,9 +3,11 @@
 Every window of 64 bytes gets its Shannon entropy, kept up to date by the counts
 of the byte that enters and the byte that leaves. Windows are ranked by how far
 their entropy lies from that of ordinary text. A window that is the rarest of
-its neighbourhood in many positions is a feature. Features go into a chain of
-Bloom filters, a new one after every 160, and two digests are compared by the
-bits their filters share beyond chance.
+its neighbourhood in many positions is a feature. Texts that share less than
+such a window still share shorter ones, so every text also gives the 32 windows
+of 16 bytes with the lowest hashes. Features go into a chain of Bloom filters, a
+new one after every 160, and two digests are compared by the bits their filters
+share beyond chance.
 """
 
 import base64
@@ -23,6 +25,7 @@ from ..sources.workspace import materialize, run_folder
 from .texts import with_results
 
 WINDOW = 64
+SHORT, SHORT_FEATURES = 16, 32
 #: A feature is the rarest of at least this many of the neighbourhoods it is in.
 POPULAR = 16
 #: Entropy of ordinary text in bits, and what is too regular to tell texts apart.
@@ -78,12 +81,27 @@ def features(parts: list[bytes]) -> list[np.ndarray]:
     return [found - start for found, start in zip(np.split(popular, np.searchsorted(popular, starts[1:])), starts)]
 
 
+def short_features(data: bytes) -> list[int]:
+    """Hashes of the text's short windows, a sample that does not depend on
+    where they are. Each byte ends one; the first ones reach before the text."""
+    padded, lowest = bytes(SHORT - 1) + data, np.zeros(0, dtype=np.uint64)
+    for at in range(0, len(data), PART):
+        run = np.frombuffer(padded[at:at + PART + SHORT - 1], dtype=np.uint8).astype(np.uint64)
+        for size in (1, 2, 4):
+            run = run[:-size] | run[size:] << np.uint64(8 * size)
+        mixed = run[:-8] * np.uint64(0x9E3779B97F4A7C15) + run[8:] * np.uint64(0xD6E8FEB86659FD93)
+        mixed = np.sort((mixed ^ mixed >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F))
+        fresh = mixed[np.append(True, mixed[1:] != mixed[:-1])][:SHORT_FEATURES]
+        lowest = np.union1d(lowest, fresh)[:SHORT_FEATURES]
+    return [xxhash.xxh3_64_intdigest(found.tobytes()) for found in lowest]
+
+
 def digests(texts: list[str]) -> list[np.ndarray]:
     """The chained filters of each text, as rows of 256 bytes; none for an
-    empty text. A text without features counts as one feature."""
+    empty text."""
     encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
     parts = [(number, data[at:at + PART]) for number, data in enumerate(encoded) for at in range(0, len(data), PART)]
-    hashes: list[list[int]] = [[] for _ in texts]
+    hashes = [short_features(data) for data in encoded]
     begin = 0
     while begin < len(parts):
         end, size = begin, 0
@@ -94,9 +112,7 @@ def digests(texts: list[str]) -> list[np.ndarray]:
             hashes[number] += [xxhash.xxh3_64_intdigest(data[e - WINDOW + 1:e + 1]) for e in ends.tolist()]
         begin = end
     out = []
-    for data, own in zip(encoded, hashes):
-        if data and not own:
-            own = [xxhash.xxh3_64_intdigest(data)]
+    for own in hashes:
         found = np.array(own, dtype=np.uint64)
         chain = np.zeros((-(-len(found) // FILTER_FEATURES), FILTER_BITS), dtype=np.uint8)
         row = np.arange(len(found)) // FILTER_FEATURES

@@ -42,6 +42,13 @@ def test_likeness_orders_edits():
     assert np.array_equal(op.parsed(op.spelled(own)), own)
 
 
+def test_short_texts_keep_their_common_part():
+    for size in (2, 5, 16, 31, 40, 64, 100, 126):
+        text, other = prose(3)[:size], prose(4)[:size]
+        own, half, foreign = op.digests([text, op.spliced(text, other), other])
+        assert op.likeness(own, half) > 0.2 > op.likeness(own, foreign)
+
+
 def test_every_document_meets_the_next(spark):
     texts = {i: prose(i, 20 + i) for i in range(60)} | {60: None, 61: "", 62: "x", 63: "日本語" * 50}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
