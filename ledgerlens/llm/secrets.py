@@ -34,8 +34,8 @@ KINDS = (
     Kind("hex", "[0-9a-f]{24,}"),
 )
 
-#: Whole runs of 20 or more key characters with a digit among them.
-CANDIDATE = Kind("entropy", "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}")
+#: Whole runs of 20 or more key characters.
+CANDIDATE = Kind("entropy", "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 
 WINDOW = 20
 
@@ -44,6 +44,7 @@ WINDOW = 20
 CLASSES = (
     ("0123456789abcdef", 3.0),
     ("0123456789ABCDEF", 3.0),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-", 3.7),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.7),
 )
 
@@ -51,12 +52,22 @@ CLASSES = (
 #: words joined by marks, and placeholders.
 ALLOWED = (
     "^[0-9+/_=-]*$",
-    "^[A-Za-z+/_=-]*$",
     "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
-    "^(?:[A-Za-z]*|[0-9]*)(?:[/_=-]+(?:[A-Za-z]*|[0-9]*))+$",
+    "^(?=[^0-9]*[0-9])(?:[A-Za-z]*|[0-9]*)(?:[/_=-]+(?:[A-Za-z]*|[0-9]*))+$",
     "(?i)example|placeholder|changeme|xxxx",
 )
 
+#: What names made of words consist of, and runs of consonants that words lack.
+WORDS = "[A-Z]?[a-z]{3,}|[A-Z]{4,}|[+/_=-]"
+CONSONANTS = "[bcdfghjklmnpqrstvwxz]{6}|[BCDFGHJKLMNPQRSTVWXZ]{8}"
+
+
+def is_words(string: Column) -> Column:
+    """Whether a string without digits is made of words, joined by marks,
+    capitals or nothing. Short words and initials may be a quarter of it."""
+    rest = F.length(F.regexp_replace(string, WORDS, ""))
+    return ~string.rlike("[0-9]") & (rest * 4 <= F.length(string)) & ~string.rlike(CONSONANTS)
+
 
 def peak_entropy(string: Column, alphabet: str, width: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits, of ``width`` consecutive characters of
@@ -92,7 +103,7 @@ def is_random(string: Column) -> Column:
     for alphabet, threshold in reversed(CLASSES):
         verdict = F.when(F.translate(string, alphabet, "") == "",
                          peak_entropy(string, alphabet) >= threshold).otherwise(verdict)
-    allowed = F.lit(False)
+    allowed = is_words(string)
     for form in ALLOWED:
         allowed = allowed | string.rlike(form)
     return F.when(allowed, False).otherwise(verdict)
