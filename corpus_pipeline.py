@@ -7,7 +7,7 @@ reads it. All stages but the last return the columns of ``documents``.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.llm import decontamination, language, packing, secrets, simhash
 from ledgerlens.sources.tables import table_path
@@ -27,8 +27,16 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain ten consecutive words of a benchmark item."""
-    return decontamination.decontaminate(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    """Drop documents that contain ten consecutive words of a benchmark item.
+
+    A shorter item may be a common phrase: only its words are cut out of the
+    texts, and all documents stay.
+    """
+    benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
+    size = decontamination.count_words(decontamination.normalised(F.col("text")))
+    short = benchmark.where((size > 0) & (size < 10))
+    clean = decontamination.decontaminate(docs, benchmark.where(size >= 10))
+    return clean if short.isEmpty() else decontamination.decontaminate(clean, short, remove="spans")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,3 +28,12 @@ def test_stages_keep_clean_documents_and_act_on_the_rest(spark, scratch_dir):
     assert {i for i in clean if clean[i] != redacted[i]} == {85} and redacted[85].endswith(" [secret] end")
     packed = corpus_pipeline.run(spark, scratch_dir)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == set(redacted)
+
+
+def test_short_benchmark_items_cost_no_documents(spark, scratch_dir):
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, "the red fox ran"), (2, "a dog"), (3, f"so {passage} end"), (4, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Red fox"), (2, passage), (3, "")], "item_id long, text string")
+    items.write.parquet(f"{scratch_dir}/benchmark.parquet")
+    kept = corpus_pipeline.drop_benchmark_passages(spark, docs, scratch_dir)
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: "the ran", 2: "a dog", 4: None}
