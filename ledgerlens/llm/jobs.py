@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import table_path
 from ..sources.workspace import run_folder
-from . import decontamination, digests, extraction, language, packing, scoring, secrets, sharding, simhash, token_files
+from . import alignment, decontamination, digests, extraction, jaccard, language, packing, ranking, scoring, secrets, sharding, simhash, token_files
 from .texts import fold
 
 
@@ -114,3 +114,23 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     pages = spark.read.parquet(table_path(root, "pages")).select("page_id", "url", "html")
     return extraction.extract_main_text(pages).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    benchmark = spark.read.parquet(table_path(root, "benchmark"))
+    return ranking.rank_documents(documents(spark, root), benchmark, k=20, query_id="item_id").withColumnRenamed("query_id", "item_id")
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its number of distinct three-word shingles and the
+    smallest document id in its group of documents that share 90% of them."""
+    return jaccard.similar_documents(documents(spark, root), percent=90, shingle=3)
+
+
+def token_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary line up in
+    each document, and how usual its pairs of tokens are in the corpus."""
+    aligned = alignment.align_tokens(documents(spark, root), tokenizer_file(tokenizers, "byte_bpe_50k.json"),
+                                     tokenizer_file(tokenizers, "piece_bpe_32k.model"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")

@@ -8,7 +8,8 @@ character. Labelled texts left out of training calibrate the confidence and
 the entropy above which a text is rejected.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from copy import copy
 from functools import reduce
 
 import numpy as np
@@ -196,10 +197,11 @@ class LanguageModels:
             loss = lambda sharp: -np.log(np.maximum(confidence(entropy, sharp)[np.arange(len(truth)), truth], 1e-9)).mean()
             self.sharpness = min((1.0, 2.0, 4.0, 8.0, 16.0, 32.0), key=loss)
 
-    def predict(self, texts: Iterable[str | None]) -> pd.DataFrame:
+    def predict(self, texts: list[str | None]) -> pd.DataFrame:
         entropy, sizes = self.entropies(texts)
         if not self.languages:
-            return pd.DataFrame({"language": [UNDETERMINED] * len(sizes), "confidence": 0.0, "rejected": True})
+            lettered = [bool(WORD.search(text or "")) for text in texts]
+            return pd.DataFrame({"language": UNDETERMINED, "confidence": 0.0, "rejected": np.logical_not(lettered)})
         best, rows = entropy.argmin(axis=1), np.arange(len(sizes))
         lettered = sizes > 0
         return pd.DataFrame({
@@ -243,15 +245,19 @@ def label_languages(docs: DataFrame, models: LanguageModels, text: str = "text")
     """``docs`` with ``language``, ``confidence`` from 0 to 1 and ``rejected``.
 
     A text that is NULL or has no letter is ``und`` and rejected; one that
-    resembles no known language keeps the nearest one and is rejected.
+    resembles no known language keeps the nearest one and is rejected. Of
+    languages that are equally near, the first by name is taken. Models of no
+    language make every text ``und`` and reject only those without letters.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     @F.pandas_udf(PREDICTION)
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        # Texts cut into words take many times their memory.
-        parts = [shared.value.predict(texts[at:at + STRIDE]) for at in range(0, len(texts), STRIDE)]
-        return pd.concat(parts, ignore_index=True) if parts else shared.value.predict(texts)
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = copy(shared.value)  # the words it keeps go when the task ends
+        for texts in batches:
+            # Texts cut into words take many times their memory.
+            parts = [own.predict(list(texts[at:at + STRIDE])) for at in range(0, max(len(texts), 1), STRIDE)]
+            yield pd.concat(parts, ignore_index=True)
 
     (found,) = free_names(docs, "found")
     return with_results(docs.withColumn(found, predict(F.col(f"`{text}`"))), {

@@ -173,14 +173,15 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int, doc_id:
     model, ending = read_model(tokenizer), np.array([end], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for key, ids in zip(batch["key"], encoder(model).encode(batch["text"])):
-                ids += ending
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    rows.append((key, piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
-            yield pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids_crc32", "ids"])
+        with encoder(model) as words:
+            for batch in batches:
+                rows = []
+                for key, ids in zip(batch["key"], words.encode(batch["text"])):
+                    ids += ending
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[at:at + 4 * capacity]
+                        rows.append((key, piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
+                yield pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids_crc32", "ids"])
 
     # The id travels as text, so that it may be of any type and NULL.
     kind = docs.schema[doc_id].dataType

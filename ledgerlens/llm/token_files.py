@@ -42,14 +42,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int, doc_
             data = simple8b.encode(np.frombuffer(b"".join(ids), dtype="<u4"))
             return pd.DataFrame({"part": [part], "segment": [number], "keys": [keys], "lengths": [lengths],
                                  "n_ids": [sum(lengths)], "ids": [data]})
-        for batch in batches:
-            for key, own in zip(batch["key"], encoder(model).encode(batch["text"])):
-                keys.append(key)
-                ids.append(own + ending)
-                size += len(own) // 4 + 1
-                if size >= SEGMENT_IDS:
-                    yield closed()
-                    number, keys, ids, size = number + 1, [], [], 0
+        with encoder(model) as words:
+            for batch in batches:
+                for key, own in zip(batch["key"], words.encode(batch["text"])):
+                    keys.append(key)
+                    ids.append(own + ending)
+                    size += len(own) // 4 + 1
+                    if size >= SEGMENT_IDS:
+                        yield closed()
+                        number, keys, ids, size = number + 1, [], [], 0
         if keys:
             yield closed()
 

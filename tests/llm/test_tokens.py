@@ -8,7 +8,7 @@ from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import packing, simple8b, token_files
-from ledgerlens.llm.tokens import WordEncoder, read_model
+from ledgerlens.llm.tokens import PieceEncoder, WordEncoder, read_model
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 TEXTS = [(3, "Hello  wörld,\n it's <|endoftext|> fine. "), (1, None), (2, ""), (None, "no id"), (7, "tail " * 3000),
@@ -21,22 +21,32 @@ def tokenizer_path(name):
 
 def plain(name, text):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
 @pytest.fixture(scope="module")
 def encoders():
-    return {name: (WordEncoder(read_model(tokenizer_path(name)))) for name in FILES}
+    models = {name: read_model(tokenizer_path(name)) for name in FILES}
+    pieces = read_model(tokenizer_path("piece_bpe_32k.model"))
+    return [kind(model, special) for special in (True, False) for kind, model in
+            [*((WordEncoder, m) for m in models.values()), (PieceEncoder, pieces)]]
 
 
 @settings(max_examples=300, deadline=None)
-@given(text=st.text(st.one_of(st.sampled_from("aB é'.1 \n\t ́"), st.characters(exclude_categories=["Cs"]))))
-def test_ids_equal_those_of_the_whole_text(encoders, text):
-    for encoder in encoders.values():
+@given(parts=st.lists(st.one_of(
+    st.sampled_from([*"aB é'.1 \n\t\u0301İ", "<|endoftext|>", "<|startoftext|>", "</s>", " word", " Mot", "x y"]),
+    st.characters(exclude_categories=["Cs"], exclude_characters="\u2581"))))
+def test_ids_equal_those_of_the_whole_text(encoders, parts):
+    text = "".join(parts)
+    for encoder in encoders:
         assert encoder.encode([text]) == [encoder._plain(text)]
 
 
+def test_special_tokens_are_found_like_the_library_finds_them(encoders):
+    for name, words in zip(FILES, encoders):
+        assert words.encode(["hi <|endoftext|> you<|endoftext|>"]) == [plain(name, "hi <|endoftext|> you<|endoftext|>")]
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 50_000), st.integers(0, 2**64 - 1)), max_size=2500))
 def test_simple8b_round_trip(values):
