@@ -55,13 +55,7 @@ def test_noisy_labelled_text_does_not_switch_rejection_off():
     assert not models.predict([speak(name, rng, words=n) for name in known for n in (5, 40, 400)])["rejected"].any()
 
 
-def test_no_labelled_rows(spark):
-    docs = spark.createDataFrame([("some text", None)], "text string, lang string")
-    models = op.train_language_models(docs)
-    assert [(r.language, r.rejected) for r in op.label_languages(docs, models).collect()] == [("und", True)]
-
-
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
-    docs = spark.createDataFrame([(1, "some words", None), (2, "123 !", None), (3, None, None)], "doc_id int, text string, lang string")
-    labelled = language.label_languages(docs, language.train_language_models(docs)).collect()
+    docs = spark.createDataFrame([(1, "some text", None), (2, "123 !", None), (3, None, None)], "doc_id int, text string, lang string")
+    labelled = op.label_languages(docs, op.train_language_models(docs)).collect()
     assert [(r.language, r.confidence, r.rejected) for r in sorted(labelled)] == [("und", 0.0, False), ("und", 0.0, True), ("und", 0.0, True)]
