@@ -2,12 +2,12 @@
 
 Two documents are linked if the Jaccard similarity of their sets of n-grams is
 at least a threshold. All sets are sorted by one order, rarest n-grams first.
-Similar sets must then share an n-gram among their first few, their prefixes.
+Similar sets must then share some n-grams among their first few, their prefixes.
 
 * Equal sets are one class. Classes of one size and with the same prefix form a
   group, and the groups that hold an n-gram in their prefix are found together.
-* Pairs of groups are filtered by size, then expanded to their members, whose
-  whole sets are compared.
+* Pairs of groups are filtered by size and by the number of n-grams that their
+  prefixes share, then expanded to their members, whose whole sets are compared.
 
 Links are sought in two steps, since a large family of near copies has far more
 links than are needed to connect it. First each group meets the most typical
@@ -33,13 +33,16 @@ from .components import connected_components
 #: A word or n-gram is common if it is more than one in so many, which bounds
 #: how many there are.
 COMMON = 1_000_000
+#: N-grams that the prefixes of similar sets share, unless the sets are smaller.
+#: Prefixes grow with it, while fewer pairs meet by chance.
+SHARED = 12
 #: Frequency classes to each doubling, and the rarest share that has its own.
 STEPS, RAREST = 4, 2.0 ** -21
 #: Texts that are cut into words at a time, which bounds memory.
 STRIDE = 1000
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
-ROWS = "key string, n long, digest binary, stem binary, prefix array<long>, entries binary"
+ROWS = "key string, n long, digest binary, stem binary, typical long, prefix array<long>, rest binary"
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -114,9 +117,16 @@ def common_shares(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], classes[order]
 
 
-def least_overlap(n: int, percent: int) -> int:
-    """How many entries a set of ``n`` shares with any similar one, at least."""
-    return -(-percent * n // 100)
+def prefix_size(n: int, percent: int) -> int:
+    """Entries of a set of ``n`` that hold the first ``SHARED`` of those that it
+    has in common with any similar set."""
+    least = -(-percent * n // 100)
+    return n - least + min(SHARED, least)
+
+
+def needed(n_a: Column, n_b: Column, percent: int) -> Column:
+    """How many entries the prefixes of two similar sets share, at least."""
+    return F.least(F.lit(SHARED), F.ceil(F.least(n_a, n_b) * percent / 100))
 
 
 def similar(n_a: Column, n_b: Column, percent: int) -> Column:
@@ -124,25 +134,48 @@ def similar(n_a: Column, n_b: Column, percent: int) -> Column:
     return (100 * n_a >= percent * n_b) & (100 * n_b >= percent * n_a)
 
 
+def distinct_entries(data: bytes, kind: str) -> np.ndarray:
+    """The sorted entries in ``data``, with equal ones numbered apart."""
+    entries = np.frombuffer(data, dtype=kind)
+    if kind == "<u8":
+        return entries
+    return entries.astype(np.int64) << 32 | np.arange(len(entries)) - np.searchsorted(entries, entries)
+
+
 def verified(pairs: DataFrame, rows: DataFrame, percent: int, folder: str) -> DataFrame:
-    """The distinct ``(a, b)`` of ``pairs`` whose whole sets are similar."""
+    """The distinct ``(a, b)`` of ``pairs`` whose whole sets are similar.
+
+    Pairs are screened first by 16 bits of each entry, which shows at least as
+    many entries in common as there are, at a quarter of the size.
+    """
     pairs = materialize(pairs.distinct(), f"{folder}/pairs")
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), f"{folder}/wanted")
-    sets = materialize(rows.select("row", "entries").join(wanted, "row", "left_semi"), f"{folder}/sets")
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            linked = []
-            for one, other in zip(batch["one"], batch["other"]):
-                one, other = np.frombuffer(one, dtype="<u8"), np.frombuffer(other, dtype="<u8")
-                place = np.minimum(np.searchsorted(other, one), len(other) - 1)
-                both = int((other[place] == one).sum())
-                linked.append(100 * both >= percent * (len(one) + len(other) - both))
-            yield batch.loc[linked, ["a", "b"]]
-
-    of = lambda side, name: sets.select(F.col("row").alias(side), F.col("entries").alias(name))
-    joined = pairs.join(of("a", "one"), "a").join(of("b", "other"), "b")
-    return materialize(joined.mapInPandas(compare, "a long, b long"), f"{folder}/links")
+            whole = [np.append(head, np.frombuffer(rest, dtype="<i8")) for head, rest in zip(batch["prefix"], batch["rest"])]
+            yield pd.DataFrame({"row": batch["row"], "whole": [own.astype("<i8").tobytes() for own in whole],
+                                "sketch": [np.sort(own.astype("<u2")).tobytes() for own in whole]})
+
+    sets = materialize(rows.select("row", "prefix", "rest").join(wanted, "row", "left_semi")
+                       .mapInPandas(sketch, "row long, whole binary, sketch binary"), f"{folder}/sets")
+
+    def compare(kind: str):
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                linked = []
+                for one, other in zip(batch["set_a"], batch["set_b"]):
+                    one, other = distinct_entries(one, kind), distinct_entries(other, kind)
+                    place = np.minimum(np.searchsorted(other, one), len(other) - 1)
+                    both = int((other[place] == one).sum())
+                    linked.append(100 * both >= percent * (len(one) + len(other) - both))
+                yield batch.loc[linked, ["a", "b"]]
+        return run
+
+    for column, kind in (("sketch", "<u2"), ("whole", "<u8")):
+        of = lambda side: sets.select(F.col("row").alias(side), F.col(column).alias(f"set_{side}"))
+        pairs = materialize(pairs.join(of("a"), "a").join(of("b"), "b").mapInPandas(compare(kind), "a long, b long"), f"{folder}/{column}")
+    return pairs
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, doc_id: str = "doc_id",
@@ -165,47 +198,62 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, doc_
             for at in range(0, len(batch), STRIDE):
                 part, out = batch[at:at + STRIDE], []
                 for key, own in zip(part["key"], Shingles(list(part["text"]), shingle).entries(shares.value)):
-                    data = own.astype("<u8").tobytes()
-                    head = own[:len(own) - least_overlap(len(own), percent) + 1] if len(own) else own
-                    stem = xxhash.xxh3_128_digest(head.astype("<u8").tobytes(), len(own))
-                    out.append((key, len(own), xxhash.xxh3_128_digest(data), stem, head.view(np.int64), data))
-                yield pd.DataFrame(out, columns=["key", "n", "digest", "stem", "prefix", "entries"])
+                    data, head = own.astype("<u8").tobytes(), prefix_size(len(own), percent)
+                    out.append((key, len(own), xxhash.xxh3_128_digest(data), xxhash.xxh3_128_digest(data[:8 * head], len(own)),
+                                int(own[head - 1] >> np.uint64(1)) if head else 0, own[:head].view(np.int64), data[8 * head:]))
+                yield pd.DataFrame(out, columns=["key", "n", "digest", "stem", "typical", "prefix", "rest"])
 
     rows = materialize(texts.mapInPandas(sets, ROWS).withColumn("row", F.monotonically_increasing_id()), f"{folder}/rows")
-    classes = materialize(rows.where("n > 0").groupBy("digest").agg(F.min(F.struct("row", "n", "stem")).alias("own"))
+    classes = materialize(rows.where("n > 0").groupBy("digest").agg(F.min(F.struct("row", "n", "stem", "typical")).alias("own"))
                           .select("digest", "own.*"), f"{folder}/classes")
-    groups = materialize(classes.groupBy("stem").agg(F.min("row").alias("group")), f"{folder}/groups")
-    members = materialize(classes.join(groups, "stem").select("row", "n", "group"), f"{folder}/members")
-    held = (rows.select("row", "n", "prefix").join(groups.select(F.col("group").alias("row")), "row")
-            .select(F.col("row").alias("group"), "n", F.element_at("prefix", -1).alias("typical"), F.explode("prefix").alias("gram")))
-    # Most n-grams of prefixes are rare and lie in no other group's.
-    first = materialize(held.groupBy("gram").agg(F.count("*").alias("groups"), F.max(F.struct("typical", "n", "group")).alias("first"))
-                        .where("groups > 1").select("gram", "first"), f"{folder}/first")
-    shared = materialize(held.join(first, "gram"), f"{folder}/shared")
-
-    pairs = (shared.where((F.col("group") != F.col("first.group")) & similar(F.col("n"), F.col("first.n"), percent))
-             .select(F.col("group").alias("a"), F.col("first.group").alias("b"))
+    groups = materialize(classes.groupBy("stem").agg(F.min(F.struct("row", "n", "typical")).alias("own"))
+                         .select("stem", F.col("own.row").alias("group"), "own.n", "own.typical"), f"{folder}/groups")
+    members = materialize(classes.join(groups, "stem").select("row", "group"), f"{folder}/members")
+    held = (rows.select(F.col("row").alias("group"), "prefix").join(groups.select("group"), "group")
+            .select("group", F.explode("prefix").alias("gram")))
+    # Most n-grams of prefixes are rare and lie in no other group's. A group is
+    # out if it shares too few even for the smallest set that may be similar.
+    smallest = F.ceil(F.col("n") * percent / 100)
+    again = materialize(held.groupBy("gram").count().where("count > 1").select("gram"), f"{folder}/again")
+    shared = materialize(held.join(again, "gram").groupBy("group").agg(F.collect_list("gram").alias("grams"))
+                         .join(groups.drop("stem"), "group").where(F.size("grams") >= needed(smallest, smallest, percent)), f"{folder}/shared")
+    listed = shared.select("group", F.explode("grams").alias("gram"))
+
+    def meeting(pairs: DataFrame) -> DataFrame:
+        """Pairs of groups whose prefixes share enough for their size."""
+        of = lambda s: shared.select(F.col("group").alias(f"group_{s}"), F.col("n").alias(f"n_{s}"), F.col("grams").alias(f"grams_{s}"))
+        n_a, n_b = F.col("n_a"), F.col("n_b")
+        return (pairs.join(of("a"), "group_a").join(of("b"), "group_b")
+                .where(similar(n_a, n_b, percent) & (F.size(F.array_intersect("grams_a", "grams_b")) >= needed(n_a, n_b, percent)))
+                .drop("n_a", "n_b", "grams_a", "grams_b"))
+
+    first = materialize(shared.select("group", "n", "typical", F.explode("grams").alias("gram"))
+                        .groupBy("gram").agg(F.max(F.struct("typical", "n", "group")).alias("first"))
+                        .select("gram", F.col("first.group").alias("group_b")), f"{folder}/first")
+    pairs = (meeting(listed.select("gram", F.col("group").alias("group_a")).join(first, "gram")
+                     .where("group_a != group_b").select("group_a", "group_b").distinct())
+             .select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
              .unionByName(members.where("row != group").select(F.col("row").alias("a"), F.col("group").alias("b"))))
     links = verified(pairs, rows, percent, f"{folder}/typical")
     roots = connected_components(links)
 
     # Members of one group and component stay together from here on.
     placed = materialize(members.join(roots, F.col("row") == F.col("node"), "left")
-                         .select("row", "n", "group", F.coalesce("root", "row").alias("part")), f"{folder}/placed")
-    units = placed.groupBy("group", "part").agg(F.first("n").alias("n"))
+                         .select("row", "group", F.coalesce("root", "row").alias("part")), f"{folder}/placed")
+    units = placed.select("group", "part").distinct()
     split = units.join(units.groupBy("group").count().where("count > 1").select("group"), "group")
-    met = materialize(shared.select("gram", "group").join(units, "group")
-                      .unionByName(split.select(F.col("group").alias("gram"), "group", "part", "n")), f"{folder}/met")
+    met = materialize(listed.select("gram", "group").join(units, "group")
+                      .unionByName(split.select(F.col("group").alias("gram"), "group", "part")), f"{folder}/met")
     # Of two members in different components, one at least is outside the
     # largest component that holds the n-gram.
     main = materialize(met.groupBy("gram", "part").agg(F.count("*").alias("size"))
                        .groupBy("gram").agg(F.max(F.struct("size", "part")).alias("main"), F.count("*").alias("parts"))
                        .where("parts > 1").select("gram", F.col("main.part").alias("main")), f"{folder}/main")
-    apart = materialize(met.join(main, "gram"), f"{folder}/apart")
-    side = lambda rows, s: rows.select("gram", *[F.col(c).alias(f"{c}_{s}") for c in ("group", "part", "n")])
-    units = (side(apart.where("part != main"), "a").join(side(apart, "b"), "gram")
-             .where((F.col("part_a") != F.col("part_b")) & similar(F.col("n_a"), F.col("n_b"), percent))
-             .select("group_a", "part_a", "group_b", "part_b").distinct())
+    mixed_grams = materialize(met.join(main, "gram"), f"{folder}/mixed")
+    side = lambda rows, s: rows.select("gram", *[F.col(c).alias(f"{c}_{s}") for c in ("group", "part")])
+    apart = materialize(side(mixed_grams.where("part != main"), "a").join(side(mixed_grams, "b"), "gram")
+                        .where("part_a != part_b").drop("gram").distinct(), f"{folder}/apart")
+    units = meeting(apart.where("group_a != group_b")).unionByName(apart.where("group_a = group_b"))
     of = lambda s: placed.select(F.col("row").alias(s), F.col("group").alias(f"group_{s}"), F.col("part").alias(f"part_{s}"))
     rest = units.join(of("a"), ["group_a", "part_a"]).join(of("b"), ["group_b", "part_b"]).select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
