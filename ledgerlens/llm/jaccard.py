@@ -88,32 +88,27 @@ def look_up(shares: tuple[np.ndarray, np.ndarray], hashes: np.ndarray, missing:
     return np.where(keys[at] == hashes, classes[at], missing) if len(keys) else np.full(len(hashes), missing)
 
 
-def common_shares(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+def common_shares(texts: DataFrame, size: int, folder: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the common words and n-grams of ``texts(text)``, sorted, and
     the class of each one's share.
 
-    Any such table gives right results; this one leaves out what is rare in
-    every batch, which keeps the counts that are added up few.
+    Any such table gives right results; this one leaves out what occurs once
+    in every few thousand texts, which keeps the counts that are added up few.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found, total = [], 0
-            for at in range(0, len(batch), STRIDE):
-                shingles = Shingles(list(batch["text"][at:at + STRIDE]), size)
-                found += [shingles.hashes, mixed(shingles.words)]
-                total += len(shingles.words)
-            keys, n = np.unique(np.concatenate([*found, np.zeros(0, dtype=np.uint64)]), return_counts=True)
-            often = n > max(total / COMMON, 1)
-            yield pd.DataFrame({"hash": np.append(keys[often].view(np.int64), 0), "n": np.append(n[often], 0),
-                                "total": np.append(np.zeros(often.sum(), dtype=np.int64), total)})
-
-    counted = (texts.mapInPandas(count, "hash long, n long, total long").groupBy("hash")
-               .agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
-    total = F.broadcast(counted.agg(F.sum("total").alias("all")))
-    often = counted.join(total, F.col("n") * COMMON > F.col("all")).select("hash", "n", "all").toPandas()
+            for at in range(0, len(batch), 2 * STRIDE):
+                shingles = Shingles(list(batch["text"][at:at + 2 * STRIDE]), size)
+                keys, n = np.unique(np.concatenate([shingles.hashes, mixed(shingles.words)]), return_counts=True)
+                # The row of hash 0 carries the number of words.
+                yield pd.DataFrame({"hash": np.append(keys[n > 1].view(np.int64), 0), "n": np.append(n[n > 1], len(shingles.words))})
+
+    counted = materialize(texts.mapInPandas(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")), folder)
+    total = (counted.where("hash = 0").agg(F.sum("n")).first()[0] or 0)
+    often = counted.where((F.col("hash") != 0) & (F.col("n") * COMMON > total)).toPandas()
     keys = often["hash"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(keys)
-    classes = np.floor(STEPS * np.log2(often["n"].to_numpy(dtype=float) / often["all"].to_numpy(dtype=float))).astype(np.int64)
+    classes = np.floor(STEPS * np.log2(often["n"].to_numpy(dtype=float) / max(total, 1))).astype(np.int64)
     return keys[order], classes[order]
 
 
@@ -191,7 +186,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, doc_
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "jaccard")
     texts = docs.select(F.col(f"`{doc_id}`").cast("string").alias("key"), F.col(f"`{text}`").alias("text"))
-    shares = spark.sparkContext.broadcast(common_shares(texts.select("text"), shingle))
+    shares = spark.sparkContext.broadcast(common_shares(texts.select("text"), shingle, f"{folder}/counts"))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

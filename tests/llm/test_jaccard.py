@@ -65,9 +65,9 @@ def test_empty_table(spark):
     assert jaccard.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_rare_ngrams_come_first(spark):
+def test_rare_ngrams_come_first(spark, scratch_dir):
     texts = spark.createDataFrame([("of the and " * 20 + f"rare{i} word{i} pair{i}",) for i in range(50)], "text string")
-    shares = jaccard.common_shares(texts, 3)
+    shares = jaccard.common_shares(texts, 3, f"{scratch_dir}/counts")
     own = next(jaccard.Shingles(["of the and of rare1 word1 pair1"], 3).entries(shares))
     common = set(next(jaccard.Shingles(["of the and of"], 3).entries(shares)).tolist())
     assert len(own) == 5 and set(own[-2:].tolist()) == common
