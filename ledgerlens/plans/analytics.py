@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions import periods
 from ..operators import churn as churn_ops
 from ..operators import events as event_ops
-from ..operators import reports, summaries
+from ..operators import lifecycle, reports, summaries
 from ..sources.tables import read_table
 from ..sources.workspace import materialize, run_folder
 
@@ -172,3 +172,19 @@ def late_invoice_report(spark: SparkSession, root: str) -> DataFrame:
                      F.max("_delay").alias("max_delay_days"))
                 .select(F.col("billing_year").cast("int"), F.col("month_num").cast("int"), "city",
                         "n_invoices", "n_late", "max_delay_days"))
+
+
+def monthly_revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's revenue change, split by new, returning, growing,
+    shrinking and lapsed customers."""
+    return lifecycle.revenue_bridge(_dated(spark, root))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Retention and revenue of the customers first billed in each month."""
+    return lifecycle.cohort_retention(_dated(spark, root))
+
+
+def churn_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Which customers will churn in the next six months, with a backtest."""
+    return lifecycle.churn_forecast(_dated(spark, root))

@@ -444,3 +444,46 @@ SELECT customer_id, CAST(run AS INTEGER) AS run, any_value(plan) AS plan, min(ti
   max(time_index) AS last_time_index, count(DISTINCT time_index) AS n_months, count(*) AS n_invoices
 FROM runs GROUP BY customer_id, run
 """
+
+_CUSTOMER_MONTHS = DATED_INVOICES_CTE + """
+, m AS (
+  SELECT customer_id, time_index AS t, CAST(coalesce(sum(bill_due), 0) AS DECIMAL(28,2)) AS amount
+  FROM dated_t WHERE customer_id IS NOT NULL AND time_index IS NOT NULL GROUP BY ALL
+)
+"""
+
+# Compares every month with the one before by a full join of customers.
+MONTHLY_REVENUE_BRIDGE_SQL = _CUSTOMER_MONTHS + """
+, firsts AS (SELECT customer_id, min(t) AS first_t FROM m GROUP BY customer_id
+), series AS (SELECT unnest(range((SELECT min(t) FROM m), (SELECT max(t) FROM m) + 1)) AS t
+), pairs AS (
+  SELECT coalesce(a.t, b.t + 1) AS t, a.amount AS cur, b.amount AS prev, f.first_t
+  FROM m a FULL JOIN m b ON a.customer_id = b.customer_id AND a.t = b.t + 1
+  JOIN firsts f ON f.customer_id = coalesce(a.customer_id, b.customer_id)
+), parts AS (
+  SELECT t,
+    sum(cur) FILTER (prev IS NULL AND first_t = t) AS new_revenue,
+    sum(cur) FILTER (prev IS NULL AND first_t < t) AS returning_revenue,
+    sum(cur - prev) FILTER (cur > prev) AS expansion, sum(cur - prev) FILTER (cur < prev) AS contraction,
+    -sum(prev) FILTER (cur IS NULL) AS lapsed_revenue, sum(cur) AS closing, sum(prev) AS opening,
+    count(*) FILTER (prev IS NULL AND first_t = t) AS n_new, count(*) FILTER (prev IS NULL AND first_t < t) AS n_returning,
+    count(*) FILTER (cur IS NULL) AS n_lapsed
+  FROM pairs GROUP BY t
+)
+SELECT CAST((t - 1) // 12 AS INT) AS billing_year, CAST((t - 1) % 12 + 1 AS INT) AS month_num,
+  coalesce(opening, 0) AS opening, coalesce(new_revenue, 0) AS new_revenue, coalesce(returning_revenue, 0) AS returning_revenue,
+  coalesce(expansion, 0) AS expansion, coalesce(contraction, 0) AS contraction, coalesce(lapsed_revenue, 0) AS lapsed_revenue,
+  coalesce(closing, 0) AS closing, coalesce(n_new, 0) AS n_new, coalesce(n_returning, 0) AS n_returning, coalesce(n_lapsed, 0) AS n_lapsed
+FROM series LEFT JOIN parts USING (t)
+"""
+
+COHORT_RETENTION_SQL = _CUSTOMER_MONTHS + """
+, cohorts AS (SELECT customer_id, min(t) AS c FROM m GROUP BY customer_id
+), sizes AS (SELECT c, count(*) AS n_customers FROM cohorts GROUP BY c
+), grid AS (SELECT c, n_customers, unnest(range(0, (SELECT max(time_index) FROM dated_t) - c + 1)) AS k FROM sizes)
+SELECT CAST((g.c - 1) // 12 AS INT) AS cohort_year, CAST((g.c - 1) % 12 + 1 AS INT) AS cohort_month, CAST(k AS INT) AS months_since,
+  any_value(n_customers) AS n_customers, count(m.customer_id) AS n_active,
+  count(m.customer_id) / CAST(any_value(n_customers) AS DOUBLE) AS retention_rate, coalesce(sum(amount), 0) AS revenue
+FROM grid g JOIN cohorts USING (c) LEFT JOIN m ON m.customer_id = cohorts.customer_id AND m.t = g.c + k
+GROUP BY g.c, k
+"""
