@@ -159,6 +159,18 @@ def current_vectors(collection: DataFrame, dims: int = vec.DEFAULT_DIMENSIONS) -
                   .select("doc_id", "model", "_r.text", "_r.embedding", "_r.added_at"))
 
 
+def index_changes(stored: DataFrame, corpus: DataFrame) -> DataFrame:
+    """How an index has to change to hold ``corpus``: one row per document that
+    is ``added``, ``removed`` or ``updated``, with its text before and after.
+    Both tables have one row per ``doc_id``."""
+    old = stored.select("doc_id", F.col("text").alias("old_text"), F.lit(True).alias("_old"))
+    new = corpus.select("doc_id", F.col("text").alias("new_text"), F.lit(True).alias("_new"))
+    change = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+               .when(~F.col("old_text").eqNullSafe(F.col("new_text")), "updated"))
+    return (old.join(new, "doc_id", "full").withColumn("change", change).where("change is not null")
+               .select("doc_id", "change", "old_text", "new_text"))
+
+
 def vector_quality(vectors: DataFrame, source: str, dims: int = vec.DEFAULT_DIMENSIONS,
                    tolerance: float = 1e-3) -> DataFrame:
     """Counts of missing, wrong-length, bad-valued, zero and non-unit

@@ -1,18 +1,16 @@
 """Jobs for the retrieval side: summary documents, vector index, nearest
 documents, contexts, prompts and generated answers."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import answers, approx_neighbors, retrieval, summaries
 from ..operators import events as event_ops
 from ..sources.csv_io import read_summaries_csv, write_summaries_csv
 from ..sources.tables import read_table
-from ..sources.vector_store import append_new_documents, save_vector_table
-from ..sources.workspace import materialize, run_folder
-
-log = logging.getLogger(__name__)
+from ..sources.snapshots import current_snapshot, publish_snapshot, read_current
+from ..sources.vector_store import append_new_documents
+from ..sources.workspace import materialize, report, run_folder
+from .ingestion import merge_extracted_invoices
 
 STORED_MODEL = "enc-a"
 K = 5
@@ -23,7 +21,10 @@ def _dated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _corpus(spark: SparkSession, root: str) -> DataFrame:
-    dated = _dated(spark, root)
+    return _corpus_of(_dated(spark, root))
+
+
+def _corpus_of(dated: DataFrame) -> DataFrame:
     return retrieval.document_corpus(
         retrieval.city_documents(summaries.city_totals(dated)),
         retrieval.customer_documents(summaries.customer_revenue(dated)))
@@ -45,13 +46,43 @@ def _index_rows(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "text", "embedding", "model")
 
 
-def build_vector_index(spark: SparkSession, root: str) -> DataFrame:
-    """Embed the corpus with the offline encoder and store it, replacing any
-    earlier index at the location; returns the stored rows."""
-    path = run_folder(spark, "vector_index")
-    n = save_vector_table(_index_rows(spark, root), path, mode="overwrite")
-    log.info("stored %d documents in %s", n, path)
-    return spark.read.parquet(path)
+def _stored_index(rows: DataFrame, target: str) -> DataFrame:
+    """Make ``rows`` the index at ``target`` in one step and report their number."""
+    publish_snapshot(rows, target)
+    stored = read_current(rows.sparkSession, target)
+    report(f"stored {stored.count()} documents in {target}")
+    return stored
+
+
+def build_vector_index(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Embed the corpus with the offline encoder and store it at ``target``,
+    by default a new folder, in place of any earlier index there. Reports the
+    number of stored rows and returns them."""
+    return _stored_index(_index_rows(spark, root), target or run_folder(spark, "vector_index"))
+
+
+def refresh_vector_index(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge newly uploaded documents into the invoices and bring the index at
+    ``target`` up to date; only new and changed sentences are embedded.
+
+    The index is built first if ``target`` holds none. Afterwards it equals a
+    full rebuild over the merged invoices. Returns the changes: ``doc_id,
+    change, old_text, new_text, embedding``.
+    """
+    work = run_folder(spark, "vector_index_refresh")
+    target = target or run_folder(spark, "vector_index")
+    if current_snapshot(spark, target) is None:
+        build_vector_index(spark, root, target)
+    stored = read_current(spark, target)
+    merged = merge_extracted_invoices(spark, root)
+    corpus = materialize(_corpus_of(event_ops.dated_invoices(merged)), f"{work}/corpus")
+    changes = materialize(retrieval.index_changes(stored, corpus), f"{work}/changes")
+    fresh = materialize(retrieval.embed_with_hash_encoder(changes.where("change != 'removed'"), "new_text")
+                        .select("doc_id", F.col("new_text").alias("text"), "embedding", "model"), f"{work}/embedded")
+    kept = stored.join(changes.select("doc_id"), "doc_id", "left_anti")
+    if not changes.isEmpty():
+        _stored_index(kept.select(*fresh.columns).unionByName(fresh), target)
+    return changes.join(fresh.select("doc_id", "embedding"), "doc_id", "left")
 
 
 def index_stored_summaries(spark: SparkSession, root: str) -> DataFrame:
@@ -69,10 +100,10 @@ def index_stored_summaries(spark: SparkSession, root: str) -> DataFrame:
 def append_vector_index(spark: SparkSession, root: str, collection_path: str) -> DataFrame:
     """Append newly built documents to the collection at
     ``collection_path``; documents already in it are left as they are, even
-    when their stored text is stale. Returns the appended rows and logs
+    when their stored text is stale. Returns the appended rows and reports
     their number."""
     appended, n = append_new_documents(spark, collection_path, vector_index_rows(spark, root))
-    log.info("appended %d documents to %s", n, collection_path)
+    report(f"appended {n} documents to {collection_path}")
     return appended
 
 
@@ -138,21 +169,26 @@ def generate_rag_answers(spark: SparkSession, root: str, generator=None) -> Data
     return retrieval.generate_answers(_prompts(spark, root), generator)
 
 
-def retrieve_question_context(spark: SparkSession, root: str) -> DataFrame:
-    """Embed questions and the corpus with the offline encoder and return
-    each question's five nearest documents and their joined texts."""
-    folder = run_folder(spark, "question_retrieval")
+def _search_corpus(questions: DataFrame, index_rows: DataFrame, encoder, folder: str) -> DataFrame:
+    """Contexts of ``questions`` from a corpus embedded by the same ``encoder``."""
     # Embeddings are stored once and then read by every later step, so the
     # encoder never runs twice for the same text.
-    corpus = materialize(_index_rows(spark, root), f"{folder}/index")
-    questions = read_table(spark, root, "questions")
+    corpus = materialize(index_rows, f"{folder}/index")
     embedded = materialize(
-        retrieval.embed_with_hash_encoder(questions.where(F.col("question").isNotNull()), "question")
+        retrieval.embed_texts(questions.where(F.col("question").isNotNull()), "question", encoder)
         .select("question_id", "embedding"), f"{folder}/question_vectors")
     # Stored vectors are floats: equal distances agree to about six decimals.
     hits = retrieval.nearest_documents(embedded, corpus, K, rank_digits=6)
-    return retrieval.assemble_context(questions, hits, corpus).select(
-        "question_id", "top_doc_ids", "context")
+    return retrieval.assemble_context(questions, hits, corpus)
+
+
+def retrieve_question_context(spark: SparkSession, root: str, encoder=None) -> DataFrame:
+    """Embed questions and the corpus with ``encoder`` (see
+    ``retrieval.embed_texts``; offline by default) and return each question's
+    five nearest documents and their joined texts."""
+    rows = retrieval.embed_texts(_corpus(spark, root), encoder=encoder)
+    found = _search_corpus(read_table(spark, root, "questions"), rows, encoder, run_folder(spark, "question_retrieval"))
+    return found.select("question_id", "top_doc_ids", "context")
 
 
 def hosted_embeddings(spark: SparkSession, root: str, encoder=retrieval.hash_encoder,
@@ -171,22 +207,39 @@ def hosted_embeddings(spark: SparkSession, root: str, encoder=retrieval.hash_enc
                                  model=model).select("item_id", "kind", "embedding", "model")
 
 
-def answer_question_table(spark: SparkSession, root: str, compat: bool = False, generator=None) -> DataFrame:
-    """One answer per question: analytical questions from aggregates, the
-    others from retrieved context and ``generator`` (offline by default). ``compat``
-    uses the legacy routing, slots, wording and tax-based revenue."""
+def _answered(spark: SparkSession, root: str, compat: bool, generator, encoder) -> DataFrame:
     invoices = read_table(spark, root, "invoices")
     questions = read_table(spark, root, "questions")
     tagged = answers.tag_questions(questions, compat)
     events = event_ops.invoice_events(invoices, read_table(spark, root, "plan_tiers"))
     analytical = answers.answer_analytical_questions(
         tagged, events, event_ops.dated_invoices(invoices), compat).select(
-        "question_id", F.lit("ANALYTICAL").alias("intent"), "answer")
+        "question_id", F.lit("ANALYTICAL").alias("intent"), F.col("answer").alias("computed_answer"), "answer")
     rag = tagged.where(F.col("intent") == "RAG").select("question_id", "question")
-    contexts = _stored_contexts(spark, root, rag).select("question_id", "context")
-    prompts = retrieval.build_prompts(rag.join(contexts, "question_id", "left"))
+    if encoder is None:
+        contexts = _stored_contexts(spark, root, rag)
+    else:
+        rows = retrieval.embed_texts(_corpus(spark, root), encoder=encoder)
+        contexts = _search_corpus(rag, rows, encoder, run_folder(spark, "question_answers"))
+    prompts = retrieval.build_prompts(rag.join(contexts.select("question_id", "context"), "question_id", "left"))
+    none = F.lit(None).cast("string")
     generated = retrieval.generate_answers(prompts, generator).select(
-        "question_id", F.lit("RAG").alias("intent"), "answer")
+        "question_id", F.lit("RAG").alias("intent"), none.alias("computed_answer"), "answer")
     unasked = tagged.where(F.col("intent").isNull()).select(
-        "question_id", F.lit(None).cast("string").alias("intent"), F.lit(None).cast("string").alias("answer"))
+        "question_id", none.alias("intent"), none.alias("computed_answer"), none.alias("answer"))
     return analytical.unionByName(generated).unionByName(unasked)
+
+
+def answer_question_table(spark: SparkSession, root: str, generator=None, encoder=None) -> DataFrame:
+    """One answer per question: analytical questions from aggregates, the
+    others from retrieved context and ``generator`` (offline by default).
+
+    Context comes from the stored vectors, or from the current summaries
+    embedded together with the questions by ``encoder`` if one is given."""
+    return _answered(spark, root, False, generator, encoder).drop("computed_answer")
+
+
+def answer_question_table_compat(spark: SparkSession, root: str, generator=None, encoder=None) -> DataFrame:
+    """The same with the legacy routing, slots, wording and tax-based yearly
+    revenue. ``computed_answer`` is NULL for questions left to ``generator``."""
+    return _answered(spark, root, True, generator, encoder)

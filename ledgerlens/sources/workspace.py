@@ -8,6 +8,7 @@ folder; on a cluster a missing setting is an error, since executors cannot
 share a folder local to one machine.
 """
 
+import sys
 import tempfile
 import uuid
 
@@ -35,6 +36,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/ledgerlens/{job}/{uuid.uuid4().hex}"
 
 
+def report(message: str) -> None:
+    """Tell whoever runs the job what it stored."""
+    print(message, file=sys.stderr, flush=True)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     df.write.mode(mode).parquet(path)
     return path

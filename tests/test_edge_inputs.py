@@ -59,14 +59,14 @@ def test_neighbours_of_long_vectors(spark):
 
 def test_ingestion_replaces_its_target_and_reads_a_folder(spark, data_dir, scratch_dir):
     root = os.path.join(data_dir, "sf0.001")
-    first = ingestion.ingest_invoice_files(spark, root, target=f"{scratch_dir}/invoices", partitions=3)
+    first = ingestion.ingest_invoice_files(spark, root, target=f"{scratch_dir}/invoices")
     again = ingestion.ingest_invoice_files(spark, root, target=f"{scratch_dir}/invoices")
     assert first.count() == again.count() == read_table(spark, root, "invoice_files").where("length > 0").join(
         again, F.col("path") == F.col("source_path"), "left_semi").count()
     os.mkdir(f"{scratch_dir}/inbox")
     with open(f"{scratch_dir}/inbox/INV0000000000000005.pdf", "w") as file:
         file.write("Plan: Gold\n")
-    rows = ingestion.ingest_invoice_folder(spark, f"{scratch_dir}/inbox").collect()
+    rows = ingestion.ingest_invoice_folder(spark, f"{scratch_dir}/inbox", extractor=None).collect()
     assert [r.invoice_id for r in rows] == [5]
 
 

@@ -152,10 +152,25 @@ def test_knn_every_query_answered_on_any_grid(spark, n_queries, n_docs, block_ro
     assert got == want
 
 
-def test_question_table_compat_routes_fewer_questions(spark, data_dir):
+def test_question_table_compat_answers_like_its_parts(spark, data_dir):
     import os
-    from ledgerlens.plans import retrieval as jobs
+    from ledgerlens.plans import questions, retrieval as jobs
     root = os.path.join(data_dir, "odd")
-    default = jobs.answer_question_table(spark, root).where("intent = 'ANALYTICAL'").count()
-    legacy = jobs.answer_question_table(spark, root, compat=True).where("intent = 'ANALYTICAL'").count()
-    assert legacy <= default
+    found = {r.question_id: r for r in jobs.answer_question_table_compat(spark, root).collect()}
+    intents = {r.question_id: r.intent for r in questions.question_intents_compat(spark, root).collect()}
+    assert {i: r.intent for i, r in found.items()} == intents
+    assert all((r.computed_answer is not None) <= (r.intent == "ANALYTICAL") for r in found.values())
+    legacy = {i for i, r in found.items() if r.intent == "ANALYTICAL"}
+    default = {r.question_id for r in jobs.answer_question_table(spark, root).where("intent = 'ANALYTICAL'").collect()}
+    assert legacy < default
+
+
+def test_question_table_takes_an_encoder(spark, data_dir):
+    import os
+    from ledgerlens.plans import retrieval as jobs
+
+    def encoder(texts):
+        return [[float(len(t) % 7), 1.0] for t in texts]
+
+    answered = jobs.answer_question_table(spark, os.path.join(data_dir, "sf0.001"), encoder=encoder)
+    assert answered.where("intent = 'RAG' and answer is null").count() == 0
