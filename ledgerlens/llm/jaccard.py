@@ -39,7 +39,7 @@ SHARED = 12
 #: Frequency classes to each doubling, and the rarest share that has its own.
 STEPS, RAREST = 4, 2.0 ** -21
 #: Texts that are cut into words at a time, which bounds memory.
-STRIDE = 1000
+STRIDE = 500
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
 ROWS = "key string, n long, digest binary, stem binary, typical long, prefix array<long>, rest binary"
@@ -93,7 +93,7 @@ def common_shares(texts: DataFrame, size: int, folder: str) -> tuple[np.ndarray,
     the class of each one's share.
 
     Any such table gives right results; this one leaves out what occurs once
-    in every few thousand texts, which keeps the counts that are added up few.
+    in every thousand texts, which keeps the counts that are added up few.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -148,9 +148,11 @@ def verified(pairs: DataFrame, rows: DataFrame, percent: int, folder: str) -> Da
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            whole = [np.append(head, np.frombuffer(rest, dtype="<i8")) for head, rest in zip(batch["prefix"], batch["rest"])]
-            yield pd.DataFrame({"row": batch["row"], "whole": [own.astype("<i8").tobytes() for own in whole],
-                                "sketch": [np.sort(own.astype("<u2")).tobytes() for own in whole]})
+            for at in range(0, len(batch), STRIDE):
+                part = batch[at:at + STRIDE]
+                whole = [np.append(head, np.frombuffer(rest, dtype="<i8")) for head, rest in zip(part["prefix"], part["rest"])]
+                yield pd.DataFrame({"row": part["row"], "whole": [own.astype("<i8").tobytes() for own in whole],
+                                    "sketch": [np.sort(own.astype("<u2")).tobytes() for own in whole]})
 
     sets = materialize(rows.select("row", "prefix", "rest").join(wanted, "row", "left_semi")
                        .mapInPandas(sketch, "row long, whole binary, sketch binary"), f"{folder}/sets")
