@@ -28,6 +28,8 @@ from .tokens import PieceEncoder, WordEncoder, encoder, read_model
 
 #: Tokens of both sides that a piece merges.
 PIECE = 1 << 16
+#: Words that a worker keeps for each tokenizer.
+MAX_KEPT = 350_000
 #: Texts that are aligned at a time, which bounds memory.
 STRIDE = 500
 
@@ -137,7 +139,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, digest: bool = F
     spark, models = docs.sparkSession, (read_model(byte_level), read_model(pieces))
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with encoder(models[0], special=False) as a, encoder(models[1], kind=PieceEncoder) as b:
+        with encoder(models[0], special=False, max_kept=MAX_KEPT) as a, encoder(models[1], kind=PieceEncoder, max_kept=MAX_KEPT) as b:
             aligner = Aligner(a, b)
             for batch in batches:
                 for at in range(0, len(batch), STRIDE):

@@ -49,9 +49,11 @@ class WordEncoder:
 
     ``special`` says whether the strings of special tokens in a text stand for
     those tokens, as the library has it, or are ordinary text. ``lead`` is what
-    a word after a space starts with: the space, for tokenizers that keep it."""
+    a word after a space starts with: the space, for tokenizers that keep it.
+    ``max_kept`` is the number of words whose ids are kept."""
 
-    def __init__(self, model: bytes, special: bool = True):
+    def __init__(self, model: bytes, special: bool = True, max_kept: int = MAX_KEPT):
+        self.max_kept = max_kept
         self.kept: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
         self._load(model, special)
@@ -101,7 +103,7 @@ class WordEncoder:
 
     def _encode(self, texts: list[str | None]) -> list[bytes]:
         split = [words_of(text or "") for text in texts]
-        if len(self.kept) > MAX_KEPT // 2:
+        if len(self.kept) > self.max_kept // 2:
             self.earlier, self.kept = self.kept, {}
         new = set(filterfalse(self.kept.__contains__, chain.from_iterable(split)))
         known = new & self.earlier.keys()
@@ -145,14 +147,15 @@ _idle: dict[tuple, tuple[WordEncoder, Timer]] = {}
 
 
 @contextmanager
-def encoder(model: bytes, special: bool = True, kind: type[WordEncoder] = WordEncoder) -> Iterator[WordEncoder]:
+def encoder(model: bytes, special: bool = True, kind: type[WordEncoder] = WordEncoder,
+            max_kept: int = MAX_KEPT) -> Iterator[WordEncoder]:
     """The worker's encoder for a tokenizer file's contents. It is let go soon
     after the last task that uses it, so that later stages have its memory."""
-    key = (kind, special, model)
+    key = (kind, special, max_kept, model)
     own, timer = _idle.pop(key, (None, None))
     if timer:
         timer.cancel()
-    own = own or kind(model, special)
+    own = own or kind(model, special, max_kept)
     try:
         yield own
     finally:
