@@ -97,24 +97,26 @@ def link_fingerprints(prints: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint, component_id, group)`` for every row of ``docs``.
+    """``(doc_id, fingerprint, component_id, group, text_hash)`` for every row
+    of ``docs``.
 
     ``fingerprint`` and ``group``, the smallest fingerprint of the group of
-    near-duplicates, are longs; ``component_id`` is the smallest id among the
+    near-duplicates, are longs, and so is ``text_hash``, Spark's own hash of the text; ``component_id`` is the smallest id among the
     documents reachable by links of at most two bits, the document itself
     included, or NULL if none of them has an id. NULL and empty texts have
     fingerprint zero and are linked like any other.
     """
     folder = run_folder(docs.sparkSession, "simhash")
     rows = materialize(docs.select(F.col(f"`{doc_id}`").alias("doc_id"),
-                                   fingerprints(shingle)(F.col(f"`{text}`")).alias("fingerprint")), f"{folder}/rows")
+                                   fingerprints(shingle)(F.col(f"`{text}`")).alias("fingerprint"),
+                                   F.xxhash64(F.col(f"`{text}`")).alias("text_hash")), f"{folder}/rows")
     prints = rows.groupBy(F.col("fingerprint").alias("f")).agg(F.min("doc_id").alias("least"))
     roots = connected_components(link_fingerprints(prints.select("f"), folder))
     placed = prints.join(roots, F.col("f") == F.col("node"), "left").select("f", "least", F.coalesce("root", "f").alias("root"))
     least = placed.groupBy("root").agg(F.min("least").alias("component_id"))
     owner = materialize(placed.join(least, "root").select(F.col("f").alias("fingerprint"), "component_id", F.col("root").alias("group")),
                         f"{folder}/owners")
-    return rows.join(owner, "fingerprint").select("doc_id", "fingerprint", "component_id", "group")
+    return rows.join(owner, "fingerprint").select("doc_id", "fingerprint", "component_id", "group", "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
@@ -125,11 +127,11 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     an id stays only where its whole group has none.
     """
     found = near_duplicates(docs, doc_id, text, shingle)
-    own, spelled, place = free_names(docs, "own_print", "spelled_id", "place")
+    own, spelled, place = free_names(docs, "own_hash", "spelled_id", "place")
     spell = lambda column: F.coalesce(F.concat(F.lit("="), column.cast("string")), F.lit(""))
-    kept = (found.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint")).alias("first"))
-            .select(F.col("first.fingerprint").alias(own), spell(F.col("first.doc_id")).alias(spelled)))
-    keyed = docs.withColumns({own: fingerprints(shingle)(F.col(f"`{text}`")), spelled: spell(F.col(f"`{doc_id}`"))})
+    kept = (found.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
+            .select(F.col("first.text_hash").alias(own), spell(F.col("first.doc_id")).alias(spelled)))
+    keyed = docs.withColumns({own: F.xxhash64(F.col(f"`{text}`")), spelled: spell(F.col(f"`{doc_id}`"))})
     # Equal rows of one document are still together after the join.
     equal = Window.partitionBy(own, spelled).orderBy(own)
     return (keyed.join(kept, [own, spelled], "left_semi").withColumn(place, F.row_number().over(equal))
