@@ -3,7 +3,7 @@ documents, contexts, prompts and generated answers."""
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators import answers, approx_neighbors, retrieval, summaries
+from ..operators import answers, approx_neighbors, mentions, retrieval, summaries
 from ..operators import events as event_ops
 from ..sources.csv_io import read_summaries_csv, write_summaries_csv
 from ..sources.tables import read_table
@@ -169,28 +169,85 @@ def generate_rag_answers(spark: SparkSession, root: str, generator=None) -> Data
     return retrieval.generate_answers(_prompts(spark, root), generator)
 
 
-def _search_corpus(questions: DataFrame, index_rows: DataFrame, encoder, folder: str) -> DataFrame:
-    """Contexts of ``questions`` from a corpus embedded by the same ``encoder``."""
-    # Embeddings are stored once and then read by every later step, so the
-    # encoder never runs twice for the same text.
-    corpus = materialize(index_rows, f"{folder}/index")
-    embedded = materialize(
-        retrieval.embed_texts(questions.where(F.col("question").isNotNull()), "question", encoder)
-        .select("question_id", "embedding"), f"{folder}/question_vectors")
+def _distinct_texts(questions: DataFrame) -> DataFrame:
+    """Each question text once, under the smallest id that asked it. The same
+    few questions are asked again and again."""
+    return questions.where(F.col("question").isNotNull()).groupBy("question").agg(F.min("question_id").alias("question_id"))
+
+
+def _search_corpus(questions: DataFrame, corpus: DataFrame, encoder, folder: str) -> DataFrame:
+    """Contexts of ``questions`` from a stored corpus embedded by the same
+    ``encoder``; each distinct text is embedded and searched once."""
+    texts = materialize(retrieval.embed_texts(_distinct_texts(questions), "question", encoder)
+                        .select("question_id", "question", "embedding"), f"{folder}/question_vectors")
     # Stored vectors are floats: equal distances agree to about six decimals.
-    hits = retrieval.nearest_documents(embedded, corpus, K, rank_digits=6)
-    return retrieval.assemble_context(questions, hits, corpus)
+    hits = retrieval.nearest_documents(texts, corpus, K, rank_digits=6)
+    contexts = retrieval.assemble_context(texts, hits, corpus)
+    by_text = texts.select("question_id", "question").join(contexts, "question_id").drop("question_id")
+    return questions.select("question_id", "question").join(by_text, "question", "left").select(
+        "question_id", F.coalesce("context", F.lit(retrieval.NO_CONTEXT)).alias("context"),
+        F.coalesce("top_doc_ids", F.array().cast("array<string>")).alias("top_doc_ids"))
+
+
+def _embedded_corpus(spark: SparkSession, root: str, encoder, folder: str) -> DataFrame:
+    # Stored once and then read by every later step, so that the encoder never
+    # runs twice for the same text.
+    return materialize(retrieval.embed_texts(_corpus(spark, root), encoder=encoder), f"{folder}/index")
 
 
 def retrieve_question_context(spark: SparkSession, root: str, encoder=None) -> DataFrame:
     """Embed questions and the corpus with ``encoder`` (see
     ``retrieval.embed_texts``; offline by default) and return each question's
     five nearest documents and their joined texts."""
-    rows = retrieval.embed_texts(_corpus(spark, root), encoder=encoder)
-    found = _search_corpus(read_table(spark, root, "questions"), rows, encoder, run_folder(spark, "question_retrieval"))
+    folder = run_folder(spark, "question_retrieval")
+    found = _search_corpus(read_table(spark, root, "questions"), _embedded_corpus(spark, root, encoder, folder), encoder, folder)
     return found.select("question_id", "top_doc_ids", "context")
 
 
+def retrieval_quality(spark: SparkSession, root: str, encoder=None) -> DataFrame:
+    """How often a question that names a city or a customer has that summary
+    among its five nearest documents: one row per ``kind``, with the share
+    NULL if no question names one."""
+    folder = run_folder(spark, "retrieval_quality")
+    questions = read_table(spark, root, "questions")
+    corpus = _embedded_corpus(spark, root, encoder, folder)
+    texts = materialize(_distinct_texts(questions), f"{folder}/texts")
+    named = mentions.find_names(texts, mentions.document_names(corpus))
+    hits = _search_corpus(texts, corpus, encoder, folder).select(
+        "question_id", F.explode("top_doc_ids").alias("doc_id"), F.lit(1).alias("_hit"))
+    judged = (named.join(hits, ["question_id", "doc_id"], "left").groupBy("question_id", "kind")
+                   .agg(F.coalesce(F.max("_hit"), F.lit(0)).alias("_hit")))
+    asked = questions.groupBy("question").agg(F.count("*").alias("_asked"))
+    counts = (judged.join(texts, "question_id").join(asked, "question").groupBy("kind")
+                    .agg(F.sum("_asked").alias("n_questions"), F.sum(F.col("_asked") * F.col("_hit")).alias("n_found")))
+    kinds = spark.range(1).select(F.explode(F.array(F.lit("city"), F.lit("customer"))).alias("kind"))
+    n, found = (F.coalesce(c, F.lit(0)) for c in ("n_questions", "n_found"))
+    return kinds.join(counts, "kind", "left").select(
+        "kind", n.alias("n_questions"), found.alias("n_found"), F.try_divide(found, n).alias("hit_rate"))
+
+
+def answer_named_questions(spark: SparkSession, root: str, generator=None) -> DataFrame:
+    """Answer open questions that name cities or customers from exactly those
+    summaries, which the nearest vectors often miss.
+
+    ``generator`` (see ``retrieval.generate_answers``) is asked once for each
+    distinct text. Questions that name nobody have no row.
+    """
+    folder = run_folder(spark, "named_questions")
+    tagged = answers.tag_questions(read_table(spark, root, "questions")).where("intent = 'RAG'").select("question_id", "question")
+    corpus = materialize(_corpus(spark, root), f"{folder}/corpus")
+    texts = materialize(_distinct_texts(tagged), f"{folder}/texts")
+    named = mentions.find_names(texts, mentions.document_names(corpus)).join(corpus.select("doc_id", "text"), "doc_id")
+    # A text holds no more names than it has runs of words.
+    docs = named.groupBy("question_id").agg(F.array_sort(F.collect_list(F.struct("doc_id", "text"))).alias("_docs"))
+    contexts = materialize(texts.join(docs, "question_id").select(
+        "question_id", "question", F.col("_docs.doc_id").alias("doc_ids"), F.array_join("_docs.text", "\n").alias("context")),
+        f"{folder}/contexts")
+    generated = materialize(retrieval.generate_answers(retrieval.build_prompts(contexts), generator), f"{folder}/answers")
+    answered = contexts.join(generated, "question_id").drop("question_id")
+    return tagged.join(answered, "question").select("question_id", "doc_ids", "context", "answer")
+
+
 def hosted_embeddings(spark: SparkSession, root: str, encoder=retrieval.hash_encoder,
                       model: str = "hash-256") -> DataFrame:
     """Embed summary sentences and questions with one batch encoder.
@@ -219,8 +276,8 @@ def _answered(spark: SparkSession, root: str, compat: bool, generator, encoder)
     if encoder is None:
         contexts = _stored_contexts(spark, root, rag)
     else:
-        rows = retrieval.embed_texts(_corpus(spark, root), encoder=encoder)
-        contexts = _search_corpus(rag, rows, encoder, run_folder(spark, "question_answers"))
+        folder = run_folder(spark, "question_answers")
+        contexts = _search_corpus(rag, _embedded_corpus(spark, root, encoder, folder), encoder, folder)
     prompts = retrieval.build_prompts(rag.join(contexts.select("question_id", "context"), "question_id", "left"))
     none = F.lit(None).cast("string")
     generated = retrieval.generate_answers(prompts, generator).select(
