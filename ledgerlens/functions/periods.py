@@ -51,6 +51,11 @@ def month_sort_key(month: Column) -> Column:
     return F.coalesce(month, F.lit(UNKNOWN_MONTH_KEY))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
 def utc_month_start(ts: Column) -> Column:
     """First instant of the UTC calendar month holding ``ts``.
 
@@ -58,8 +63,8 @@ def utc_month_start(ts: Column) -> Column:
     UTC calendar date comes from whole days since the epoch, and the month's
     first instant is made explicitly in UTC.
     """
-    utc_date = F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
-    return F.make_timestamp(F.year(utc_date), F.month(utc_date), F.lit(1), F.lit(0), F.lit(0),
+    date = utc_date(ts)
+    return F.make_timestamp(F.year(date), F.month(date), F.lit(1), F.lit(0), F.lit(0),
                             F.lit(0), F.lit("UTC"))
 
 

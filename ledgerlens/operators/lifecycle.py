@@ -1,10 +1,11 @@
-"""How customers come, stay and go: revenue bridge, cohorts, churn forecast.
+"""How customers come, stay and go: revenue bridge, cohorts, churn and value forecasts.
 
-All three start from one row per customer and billed month. A customer has at
+All start from one row per customer and billed month. A customer has at
 most twelve of these a year, so windows over a customer stay small, also for an
 account with millions of invoices.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..schemas import MONEY_SUM
@@ -136,3 +137,53 @@ def churn_forecast(dated: DataFrame, gap_months: int = CHURN_GAP_MONTHS) -> Data
             found = found.withColumn("churned", F.lit(None).cast("boolean"))
         forecasts = found if forecasts is None else forecasts.unionByName(found)
     return forecasts.select("as_of", "customer_id", "months_since_last_seen", "churn_probability", "churned")
+
+
+def _spending(months: DataFrame, as_of: Column, horizon: int) -> DataFrame:
+    """One row per customer billed in the ``horizon`` months up to ``as_of``:
+    its revenue then (``recent``) and in the ``horizon`` months after
+    (``later``), its revenue per billed month up to ``as_of`` (``rate``), and
+    the terms that the forecast weighs."""
+    age, amount = F.col("_age"), F.col("amount").cast("double")
+    within = lambda low, high, value=F.col("amount"): F.sum(F.when(age.between(low, high), value))
+    spent = (months.withColumn("_age", as_of - F.col("time_index")).groupBy("customer_id").agg(
+        _money(within(0, horizon - 1)).alias("recent"), _money(within(-horizon, -1)).alias("later"),
+        (F.sum(F.when(age >= 0, amount)) / F.count_if(age >= 0)).alias("rate"),
+        F.coalesce(within(0, horizon // 2 - 1, amount), F.lit(0.0)).alias("_half"),
+        F.min(F.when(age >= 0, age)).alias("_gap")).where(F.col("_gap") < horizon))
+    rate = F.when(F.col("rate") > 0, F.col("rate"))
+    return spent.withColumn("terms", F.array(F.col("recent") / rate, F.lit(1.0), F.col("_half") / rate, F.col("_gap").cast("double")))
+
+
+def _fit(past: DataFrame) -> np.ndarray:
+    """Least-squares weights of the terms for later revenue over ``rate``, drawn
+    towards "the same revenue again", which is also the answer without data.
+    Only the sums of products leave the executors."""
+    plain = np.array([1.0, 0.0, 0.0, 0.0])
+    term = [F.get("terms", i) for i in range(len(plain))]
+    surplus = F.col("later") / F.col("rate") - term[0]
+    sums = past.where("rate > 0").agg(*[F.sum(a * b) for a in term for b in [*term, surplus]]).first()
+    table = np.array([float(v or 0) for v in sums]).reshape(len(term), len(term) + 1)
+    return plain + np.linalg.solve(table[:, :-1] + np.eye(len(term)), table[:, -1])
+
+
+def value_forecast(months: DataFrame, now: Column, horizon: int = 6) -> DataFrame:
+    """What each customer billed in the last ``horizon`` months will pay in the
+    next ``horizon``, now and as it would have been forecast that long ago.
+
+    ``months`` are ``customer_months``, best stored, and ``now`` is the latest
+    month in the data. The weights come from the customers' standing one
+    horizon before each forecast, whose outcome was known by then. A customer
+    without positive revenue so far is expected to pay the same again, at
+    least nothing.
+    """
+    forecasts = []
+    for back in (horizon, 0):
+        as_of = now - back
+        weights = _fit(_spending(months, as_of - horizon, horizon))
+        expected = sum(F.get("terms", i) * float(w) for i, w in enumerate(weights)) * F.col("rate")
+        forecasts.append(_spending(months, as_of, horizon).select(
+            as_of.cast("int").alias("as_of"), "customer_id", F.col("recent").alias("recent_revenue"),
+            F.greatest(F.coalesce(expected, F.col("recent").cast("double")), F.lit(0.0)).alias("expected_revenue"),
+            (F.col("later") if back else F.lit(None)).cast(MONEY_SUM).alias("actual_revenue")))
+    return forecasts[0].unionByName(forecasts[1])

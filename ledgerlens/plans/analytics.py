@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions import periods
 from ..operators import churn as churn_ops
 from ..operators import events as event_ops
-from ..operators import lifecycle, reports, summaries
+from ..operators import lifecycle, reports, restatements, summaries
 from ..sources.tables import read_table
 from ..sources.workspace import materialize, run_folder
 
@@ -188,3 +188,16 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 def churn_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Which customers will churn in the next six months, with a backtest."""
     return lifecycle.churn_forecast(_dated(spark, root))
+
+
+def customer_value_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """What each current customer will pay in the next six months, with a
+    backtest."""
+    dated = _dated(spark, root)
+    months = materialize(lifecycle.customer_months(dated), run_folder(spark, "customer_months"))
+    return lifecycle.value_forecast(months, churn_ops.data_clock(dated).cast("int"))
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How each month's reported revenue changed after its close."""
+    return restatements.revenue_restatements(read_table(spark, root, "invoices"))
