@@ -21,10 +21,10 @@ def _dated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _corpus(spark: SparkSession, root: str) -> DataFrame:
-    return _corpus_of(_dated(spark, root))
+    return corpus_of(_dated(spark, root))
 
 
-def _corpus_of(dated: DataFrame) -> DataFrame:
+def corpus_of(dated: DataFrame) -> DataFrame:
     return retrieval.document_corpus(
         retrieval.city_documents(summaries.city_totals(dated)),
         retrieval.customer_documents(summaries.customer_revenue(dated)))
@@ -75,7 +75,7 @@ def refresh_vector_index(spark: SparkSession, root: str, target: str | None = No
         build_vector_index(spark, root, target)
     stored = read_current(spark, target)
     merged = merge_extracted_invoices(spark, root)
-    corpus = materialize(_corpus_of(event_ops.dated_invoices(merged)), f"{work}/corpus")
+    corpus = materialize(corpus_of(event_ops.dated_invoices(merged)), f"{work}/corpus")
     changes = materialize(retrieval.index_changes(stored, corpus), f"{work}/changes")
     fresh = materialize(retrieval.embed_with_hash_encoder(changes.where("change != 'removed'"), "new_text")
                         .select("doc_id", F.col("new_text").alias("text"), "embedding", "model"), f"{work}/embedded")
@@ -175,7 +175,7 @@ def _distinct_texts(questions: DataFrame) -> DataFrame:
     return questions.where(F.col("question").isNotNull()).groupBy("question").agg(F.min("question_id").alias("question_id"))
 
 
-def _search_corpus(questions: DataFrame, corpus: DataFrame, encoder, folder: str) -> DataFrame:
+def search_corpus(questions: DataFrame, corpus: DataFrame, encoder, folder: str) -> DataFrame:
     """Contexts of ``questions`` from a stored corpus embedded by the same
     ``encoder``; each distinct text is embedded and searched once."""
     texts = materialize(retrieval.embed_texts(_distinct_texts(questions), "question", encoder)
@@ -200,7 +200,7 @@ def retrieve_question_context(spark: SparkSession, root: str, encoder=None) -> D
     ``retrieval.embed_texts``; offline by default) and return each question's
     five nearest documents and their joined texts."""
     folder = run_folder(spark, "question_retrieval")
-    found = _search_corpus(read_table(spark, root, "questions"), _embedded_corpus(spark, root, encoder, folder), encoder, folder)
+    found = search_corpus(read_table(spark, root, "questions"), _embedded_corpus(spark, root, encoder, folder), encoder, folder)
     return found.select("question_id", "top_doc_ids", "context")
 
 
@@ -213,7 +213,7 @@ def retrieval_quality(spark: SparkSession, root: str, encoder=None) -> DataFrame
     corpus = _embedded_corpus(spark, root, encoder, folder)
     texts = materialize(_distinct_texts(questions), f"{folder}/texts")
     named = mentions.find_names(texts, mentions.document_names(corpus))
-    hits = _search_corpus(texts, corpus, encoder, folder).select(
+    hits = search_corpus(texts, corpus, encoder, folder).select(
         "question_id", F.explode("top_doc_ids").alias("doc_id"), F.lit(1).alias("_hit"))
     judged = (named.join(hits, ["question_id", "doc_id"], "left").groupBy("question_id", "kind")
                    .agg(F.coalesce(F.max("_hit"), F.lit(0)).alias("_hit")))
@@ -277,7 +277,7 @@ def _answered(spark: SparkSession, root: str, compat: bool, generator, encoder)
         contexts = _stored_contexts(spark, root, rag)
     else:
         folder = run_folder(spark, "question_answers")
-        contexts = _search_corpus(rag, _embedded_corpus(spark, root, encoder, folder), encoder, folder)
+        contexts = search_corpus(rag, _embedded_corpus(spark, root, encoder, folder), encoder, folder)
     prompts = retrieval.build_prompts(rag.join(contexts.select("question_id", "context"), "question_id", "left"))
     none = F.lit(None).cast("string")
     generated = retrieval.generate_answers(prompts, generator).select(

@@ -8,7 +8,7 @@ import zlib
 import pytest
 
 from ledgerlens.functions.pdf_text import printed_pages
-from ledgerlens.plans import analytics, ingestion, retrieval
+from ledgerlens.plans import analytics, ingestion, questions, retrieval, stored_answers
 from ledgerlens.sources.snapshots import read_current
 from ledgerlens.sources.tables import read_table
 from tests.compare import assert_same_rows
@@ -107,3 +107,26 @@ def test_pdf_invoices_keep_unreadable_documents(spark, data_dir, scratch_dir):
     fields = lambda r: (r.invoice_id, r.customer_id, r.customer_name, r.city, r.plan, r.billing_month, r.bill_due, r.printed_total)
     found = ingestion.ingest_invoice_folder(spark, folder).collect()
     assert {fields(r) for r in found} == {fields(rows[f.path]) for f in kept[:20]}
+
+
+def test_answers_refresh_asks_only_about_changed_questions(spark, data_dir, scratch_dir):
+    root, target, merged = os.path.join(data_dir, "sf0.001"), f"{scratch_dir}/answers", f"{scratch_dir}/merged"
+    ingestion.merge_extracted_invoices(spark, root).write.parquet(f"{merged}/invoices.parquet")
+    for name in ("questions", "plan_tiers"):
+        read_table(spark, root, name).write.parquet(f"{merged}/{name}.parquet")
+
+    def bases(folder):
+        found = {r.question_id: r.answer for r in questions.answer_analytical_questions(spark, folder).collect()}
+        routed = {r.question_id for r in questions.question_intents(spark, folder).collect() if r.intent == "RAG"}
+        return found | {r.question_id: r.context for r in retrieval.retrieve_question_context(spark, folder).collect() if r.question_id in routed}
+
+    old, new = bases(root), bases(merged)
+    found = {r.question_id: r for r in stored_answers.refresh_answers(spark, root, target, lambda prompts: ["first"] * len(prompts)).collect()}
+    assert {q: (r.old_basis, r.new_basis) for q, r in found.items()} == {q: (old[q], new[q]) for q in new if old[q] != new[q]} != {}
+    stored = {r.question_id: r for r in read_current(spark, target).collect()}
+    assert {q: r.basis for q, r in stored.items()} == new
+    assert all(r.answer == ("first" if r.intent == "RAG" else r.basis) for r in stored.values())
+
+    def fail(prompts):
+        raise AssertionError("no question changed")
+    assert stored_answers.refresh_answers(spark, root, target, fail).count() == 0
