@@ -63,7 +63,8 @@ class BlockParser(HTMLParser):
         if tag == "body":
             self._close(("head",), through=True)
         if tag in VOID:
-            self.pieces.append(" ")
+            # Others, such as a picture or a place where a word may break, stand within a line.
+            self.pieces.append(" " * (tag in ("br", "hr")))
             return
         self.links += tag == "a"
         above, names, label = self.open[-1], {f"in {tag}"}, None

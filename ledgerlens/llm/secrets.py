@@ -44,10 +44,15 @@ WINDOW = 20
 CLASSES = (
     ("0123456789abcdef", 3.0),
     ("0123456789ABCDEF", 3.0),
+    ("0123456789abcdefABCDEF", 3.4),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-", 3.7),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.7),
 )
 
+#: A short name before a key, such as that of the service it opens. Keys of
+#: hexadecimal digits are judged without it.
+ISSUER = "^[A-Za-z]{2,8}[_-]"
+
 #: Forms that look random but are no secrets: numbers, identifiers of records,
 #: words joined by marks, and placeholders.
 ALLOWED = (
@@ -60,11 +65,15 @@ ALLOWED = (
 #: What names made of words consist of, and runs of consonants that words lack.
 WORDS = "[A-Z]?[a-z]{3,}|[A-Z]{4,}|[+/_=-]"
 CONSONANTS = "[bcdfghjklmnpqrstvwxz]{6}|[BCDFGHJKLMNPQRSTVWXZ]{8}"
+#: The number of a version or a copy after a word.
+NUMBERED = "(?<=[a-z]{3})[0-9]{1,2}(?![0-9])"
 
 
 def is_words(string: Column) -> Column:
-    """Whether a string without digits is made of words, joined by marks,
-    capitals or nothing. Short words and initials may be a quarter of it."""
+    """Whether a string is made of words, joined by marks, capitals or nothing,
+    without digits but for short numbers after words. Short words and initials
+    may be a quarter of it."""
+    string = F.regexp_replace(string, NUMBERED, "")
     rest = F.length(F.regexp_replace(string, WORDS, ""))
     return ~string.rlike("[0-9]") & (rest * 4 <= F.length(string)) & ~string.rlike(CONSONANTS)
 
@@ -99,10 +108,11 @@ def peak_entropy(string: Column, alphabet: str, width: int = WINDOW) -> Column:
 def is_random(string: Column) -> Column:
     """Whether a candidate reaches the threshold of the narrowest class that
     holds all its characters, and is not on the allow-list."""
-    verdict = F.lit(False)
+    verdict, key = F.lit(False), F.regexp_replace(string, ISSUER, "")
     for alphabet, threshold in reversed(CLASSES):
-        verdict = F.when(F.translate(string, alphabet, "") == "",
-                         peak_entropy(string, alphabet) >= threshold).otherwise(verdict)
+        judged = string if "z" in alphabet else F.when(F.length(key) >= WINDOW, key).otherwise(string)
+        verdict = F.when(F.translate(judged, alphabet, "") == "",
+                         peak_entropy(judged, alphabet) >= threshold).otherwise(verdict)
     allowed = is_words(string)
     for form in ALLOWED:
         allowed = allowed | string.rlike(form)

@@ -32,6 +32,11 @@ def test_held_out_layouts():
     assert wrong < 0.01 * blocks
 
 
+def test_only_line_breaks_part_words():
+    page = "<p>inter<wbr>national<img src='a.png'>ly<br>known <br> place<hr>end</p>"
+    assert [b.text for b in blocks_of(page)] == ["internationally known place", "end"]
+
+
 def test_every_page_gives_a_row(spark):
     html = [None, "", "<", "plain text only, without a tag.", "<article><p>" + "word " * 100_000 + "</article>", "<p>" * 3000 + "deep",
             "<article><p>a\x00b</p></article>", "<script>never closed", PAGE % ("article", "article")]

@@ -37,11 +37,13 @@ def test_spans_equal_the_patterns_run_one_by_one(spark):
     assert entropy[10] == [(4, 24)] and not entropy[11] and not entropy[12] and not entropy[2]
 
 
-def test_keys_of_letters_alone_are_found_but_names_are_not(spark):
+def test_keys_are_found_but_names_and_paths_are_not(spark):
     # The keys are made up for the test.
-    keys = ["qHzpLxWvKdRTnBsYjRmC", "vKdTnBsRjqZpLxWgHcFyMwQa", "bQxTzpLmWvkRdNsjGhYcfKqP/aZ"]
+    keys = ["qHzpLxWvKdRTnBsYjRmC", "vKdTnBsRjqZpLxWgHcFyMwQa", "bQxTzpLmWvkRdNsjGhYcfKqP/aZ",
+            "ghp_3fA9c07Be1D24aF86b5C0e9dA713", "9Bd04eF1a76C3f28Eb5D"]
     names = ["getHTTPResponseCodeForUser", "thisIsAVeryLongVariableName", "XMLHttpRequestEventTarget",
-             "ALL_CAPS_CONSTANT_NAME_HERE", "some_joined-words/andMore", "thequickbrownfoxjumpsoverthelazydog", "-" * 40]
+             "ALL_CAPS_CONSTANT_NAME_HERE", "some_joined-words/andMore", "thequickbrownfoxjumpsoverthelazydog", "-" * 40,
+             "/usr/lib/python3/dist-packages/numpy", "com/google/android/gms2/location3Services", "order_20260112345678901234"]
     docs = spark.createDataFrame([(s, f"see {s} here") for s in keys + names], "name string, text string")
     found = {r.name: [(s.kind, s.start, s.end) for s in r.secrets] for r in op.label_secrets(docs).collect()}
     assert found == {s: [("entropy", 4, 4 + len(s))] for s in keys} | {s: [] for s in names}
