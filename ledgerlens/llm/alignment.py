@@ -29,9 +29,9 @@ from .tokens import PieceEncoder, WordEncoder, encoder, read_model
 #: Tokens of both sides that a piece merges.
 PIECE = 1 << 16
 #: Words that a worker keeps for each tokenizer.
-MAX_KEPT = 350_000
+MAX_KEPT = 250_000
 #: Texts that are aligned at a time, which bounds memory.
-STRIDE = 500
+STRIDE = 200
 
 ALIGNED = "key string, n_a long, n_b long, n_groups long, links binary, groups string"
 
