@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from ..sources.workspace import materialize, run_folder
+from .texts import small_batches
 from .tokens import PieceEncoder, WordEncoder, encoder, read_model
 
 #: Tokens of both sides that a piece merges.
@@ -154,10 +155,11 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, digest: bool = F
             link, n = np.unique(np.frombuffer(b"".join(batch["links"]), dtype="<i8"), return_counts=True)
             yield pd.DataFrame({"link": link, "n": n})
 
-    rows = materialize(docs.select(F.col(f"`{doc_id}`").cast("string").alias("key"), F.col(f"`{text}`").alias("text"))
-                       .mapInPandas(align, ALIGNED), f"{run_folder(spark, 'alignment')}/rows")
-    counts = (rows.select("links").mapInPandas(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
-              .toPandas().sort_values("link"))
+    with small_batches(spark):
+        rows = materialize(docs.select(F.col(f"`{doc_id}`").cast("string").alias("key"), F.col(f"`{text}`").alias("text"))
+                           .mapInPandas(align, ALIGNED), f"{run_folder(spark, 'alignment')}/rows")
+        counts = (rows.select("links").mapInPandas(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+                  .toPandas().sort_values("link"))
     with encoder(models[1], kind=PieceEncoder) as b:
         of_b = counts["link"] % b.tokenizer.get_piece_size()
     best = counts["n"] == counts["n"].groupby(of_b).transform("max")
@@ -165,7 +167,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, digest: bool = F
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         link, n, best = shared.value
-        for batch in batches:
+        for batch in (whole[at:at + 5 * STRIDE] for whole in batches for at in range(0, len(whole), 5 * STRIDE)):
             at = np.searchsorted(link, np.frombuffer(b"".join(batch["links"]), dtype="<i8"))
             owner, size = np.repeat(np.arange(len(batch)), batch["links"].map(len) // 8), len(batch)
             sums = np.concatenate([[0], np.cumsum(n[at])])

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ..sources.workspace import materialize, run_folder
 from .components import connected_components
+from .texts import small_batches
 
 #: A word or n-gram is common if it is more than one in so many, which bounds
 #: how many there are.
@@ -39,7 +40,7 @@ SHARED = 12
 #: Frequency classes to each doubling, and the rarest share that has its own.
 STEPS, RAREST = 4, 2.0 ** -21
 #: Texts that are cut into words at a time, which bounds memory.
-STRIDE = 500
+STRIDE = 250
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
 ROWS = "key string, n long, digest binary, stem binary, typical long, prefix array<long>, rest binary"
@@ -97,13 +98,14 @@ def common_shares(texts: DataFrame, size: int, folder: str) -> tuple[np.ndarray,
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 2 * STRIDE):
-                shingles = Shingles(list(batch["text"][at:at + 2 * STRIDE]), size)
+            for at in range(0, len(batch), STRIDE):
+                shingles = Shingles(list(batch["text"][at:at + STRIDE]), size)
                 keys, n = np.unique(np.concatenate([shingles.hashes, mixed(shingles.words)]), return_counts=True)
                 # The row of hash 0 carries the number of words.
                 yield pd.DataFrame({"hash": np.append(keys[n > 1].view(np.int64), 0), "n": np.append(n[n > 1], len(shingles.words))})
 
-    counted = materialize(texts.mapInPandas(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")), folder)
+    with small_batches(texts.sparkSession):
+        counted = materialize(texts.mapInPandas(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")), folder)
     total = (counted.where("hash = 0").agg(F.sum("n")).first()[0] or 0)
     often = counted.where((F.col("hash") != 0) & (F.col("n") * COMMON > total)).toPandas()
     keys = often["hash"].to_numpy(dtype=np.int64).view(np.uint64)
@@ -154,8 +156,9 @@ def verified(pairs: DataFrame, rows: DataFrame, percent: int, folder: str) -> Da
                 yield pd.DataFrame({"row": part["row"], "whole": [own.astype("<i8").tobytes() for own in whole],
                                     "sketch": [np.sort(own.astype("<u2")).tobytes() for own in whole]})
 
-    sets = materialize(rows.select("row", "prefix", "rest").join(wanted, "row", "left_semi")
-                       .mapInPandas(sketch, "row long, whole binary, sketch binary"), f"{folder}/sets")
+    with small_batches(rows.sparkSession):
+        sets = materialize(rows.select("row", "prefix", "rest").join(wanted, "row", "left_semi")
+                           .mapInPandas(sketch, "row long, whole binary, sketch binary"), f"{folder}/sets")
 
     def compare(kind: str):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,7 +174,8 @@ def verified(pairs: DataFrame, rows: DataFrame, percent: int, folder: str) -> Da
 
     for column, kind in (("sketch", "<u2"), ("whole", "<u8")):
         of = lambda side: sets.select(F.col("row").alias(side), F.col(column).alias(f"set_{side}"))
-        pairs = materialize(pairs.join(of("a"), "a").join(of("b"), "b").mapInPandas(compare(kind), "a long, b long"), f"{folder}/{column}")
+        with small_batches(rows.sparkSession):
+            pairs = materialize(pairs.join(of("a"), "a").join(of("b"), "b").mapInPandas(compare(kind), "a long, b long"), f"{folder}/{column}")
     return pairs
 
 
@@ -200,7 +204,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, doc_
                                 int(own[head - 1] >> np.uint64(1)) if head else 0, own[:head].view(np.int64), data[8 * head:]))
                 yield pd.DataFrame(out, columns=["key", "n", "digest", "stem", "typical", "prefix", "rest"])
 
-    rows = materialize(texts.mapInPandas(sets, ROWS).withColumn("row", F.monotonically_increasing_id()), f"{folder}/rows")
+    with small_batches(spark):
+        rows = materialize(texts.mapInPandas(sets, ROWS).withColumn("row", F.monotonically_increasing_id()), f"{folder}/rows")
     classes = materialize(rows.where("n > 0").groupBy("digest").agg(F.min(F.struct("row", "n", "stem", "typical")).alias("own"))
                           .select("digest", "own.*"), f"{folder}/classes")
     groups = materialize(classes.groupBy("stem").agg(F.min(F.struct("row", "n", "typical")).alias("own"))

@@ -1,6 +1,9 @@
 """Small text expressions and row handling shared by the corpus operations."""
 
-from pyspark.sql import Column, DataFrame, functions as F
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.window import Window
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -47,3 +50,16 @@ def merged_spans(found: DataFrame) -> DataFrame:
             .withColumn("island", F.sum("fresh").over(order.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("text_key", "island").agg(F.min("start").alias("start"), F.max("end").alias("end"))
             .groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")))
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: int = 2 << 20) -> Iterator[None]:
+    """Jobs run inside hand rows to Python workers about ``size`` bytes at a
+    time, however long the texts are. Spark's own default is up to 64 MB."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
