@@ -133,7 +133,7 @@ def nearest_summaries(spark: SparkSession, root: str) -> DataFrame:
 
 def nearest_summaries_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximately the five nearest stored summaries of every question,
-    from an inverted-file index tuned to 95% recall on a sample."""
+    from a list index that aims at 95% recall."""
     queries, corpus = _stored_search(spark, root)
     return approx_neighbors.approximate_nearest_neighbors(queries, corpus, K)
 
