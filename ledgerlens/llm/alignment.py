@@ -30,7 +30,7 @@ from .tokens import PieceEncoder, WordEncoder, encoder, read_model
 #: Tokens of both sides that a piece merges.
 PIECE = 1 << 16
 #: Words that a worker keeps for each tokenizer.
-MAX_KEPT = 250_000
+MAX_KEPT = 350_000
 #: Texts that are aligned at a time, which bounds memory.
 STRIDE = 200
 
