@@ -12,7 +12,9 @@ Similar sets must then share some n-grams among their first few, their prefixes.
 Links are sought in two steps, since a large family of near copies has far more
 links than are needed to connect it. First each group meets the most typical
 group of each of its n-grams. Then members that are not connected yet are
-compared wherever they share an n-gram, so no link between components is lost.
+compared if the rarest n-gram they share comes early enough in both sets, as it
+must in similar ones, so no link between components is lost. Edits make rare
+n-grams, so copies that differ too much seldom meet.
 
 An n-gram's place in the order comes from its expected frequency: its own count
 if it is common, else the product of the shares of its words. An entry of a set
@@ -121,6 +123,12 @@ def prefix_size(n: int, percent: int) -> int:
     return n - least + min(SHARED, least)
 
 
+def enough_left(n_a: Column, place_a: Column, n_b: Column, place_b: Column, percent: int) -> Column:
+    """Whether two sets can be similar if the first entry that they have in
+    common is at these places."""
+    return F.least(n_a - place_a, n_b - place_b) * (100 + percent) >= percent * (n_a + n_b)
+
+
 def needed(n_a: Column, n_b: Column, percent: int) -> Column:
     """How many entries the prefixes of two similar sets share, at least."""
     return F.least(F.lit(SHARED), F.ceil(F.least(n_a, n_b) * percent / 100))
@@ -212,12 +220,13 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, doc_
                          .select("stem", F.col("own.row").alias("group"), "own.n", "own.typical"), f"{folder}/groups")
     members = materialize(classes.join(groups, "stem").select("row", "group"), f"{folder}/members")
     held = (rows.select(F.col("row").alias("group"), "prefix").join(groups.select("group"), "group")
-            .select("group", F.explode("prefix").alias("gram")))
+            .select("group", F.posexplode("prefix").alias("place", "gram")))
     # Most n-grams of prefixes are rare and lie in no other group's. A group is
     # out if it shares too few even for the smallest set that may be similar.
     smallest = F.ceil(F.col("n") * percent / 100)
     again = materialize(held.groupBy("gram").count().where("count > 1").select("gram"), f"{folder}/again")
-    shared = materialize(held.join(again, "gram").groupBy("group").agg(F.collect_list("gram").alias("grams"))
+    shared = materialize(held.join(again, "gram").groupBy("group").agg(F.collect_list(F.struct("gram", "place")).alias("own"))
+                         .select("group", F.col("own.gram").alias("grams"), F.col("own.place").alias("places"))
                          .join(groups.drop("stem"), "group").where(F.size("grams") >= needed(smallest, smallest, percent)), f"{folder}/shared")
     listed = shared.select("group", F.explode("grams").alias("gram"))
 
@@ -244,17 +253,29 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, doc_
                          .select("row", "group", F.coalesce("root", "row").alias("part")), f"{folder}/placed")
     units = placed.select("group", "part").distinct()
     split = units.join(units.groupBy("group").count().where("count > 1").select("group"), "group")
-    met = materialize(listed.select("gram", "group").join(units, "group")
-                      .unionByName(split.select(F.col("group").alias("gram"), "group", "part")), f"{folder}/met")
+    # Where the other set is the smallest that can be similar, and where it is no smaller.
+    n, place = F.col("n"), F.col("place")
+    late, early = enough_left(n, place, smallest, F.lit(0), percent), enough_left(n, place, n, F.lit(0), percent)
+    placed_grams = shared.select("group", "n", F.explode(F.arrays_zip(F.col("grams").alias("gram"), F.col("places").alias("place"))).alias("own"))
+    met = materialize(placed_grams.select("group", "n", "own.*").where(late).join(units, "group").select("gram", "group", "part", "n", "place")
+                      .unionByName(split.select(F.col("group").alias("gram"), "group", "part", F.lit(0).cast("long").alias("n"),
+                                                F.lit(0).alias("place"))), f"{folder}/met")
     # Of two members in different components, one at least is outside the
     # largest component that holds the n-gram.
     main = materialize(met.groupBy("gram", "part").agg(F.count("*").alias("size"))
                        .groupBy("gram").agg(F.max(F.struct("size", "part")).alias("main"), F.count("*").alias("parts"))
                        .where("parts > 1").select("gram", F.col("main.part").alias("main")), f"{folder}/main")
-    mixed_grams = materialize(met.join(main, "gram"), f"{folder}/mixed")
-    side = lambda rows, s: rows.select("gram", *[F.col(c).alias(f"{c}_{s}") for c in ("group", "part")])
-    apart = materialize(side(mixed_grams.where("part != main"), "a").join(side(mixed_grams, "b"), "gram")
-                        .where("part_a != part_b").drop("gram").distinct(), f"{folder}/apart")
+    mixed_grams = materialize(met.join(main, "gram").withColumn("outside", F.col("part") != F.col("main")), f"{folder}/mixed")
+    side = lambda rows, s: rows.select("gram", *[F.col(c).alias(f"{c}_{s}") for c in ("n", "group", "part", "place")])
+    smaller, larger, outside = mixed_grams.where(early), mixed_grams, F.col("outside")
+    order = lambda s: F.struct(*[F.col(f"{c}_{s}") for c in ("n", "group", "part")])
+    apart = None
+    for a, b in ((smaller.where(outside), larger), (smaller.where(~outside), larger.where(outside))):
+        a, b = side(a, "a").alias("a"), side(b, "b").alias("b")
+        pairs = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("part_a") != F.col("part_b")) & (order("a") < order("b"))
+                       & enough_left(*map(F.col, ("n_a", "place_a", "n_b", "place_b")), percent)).select("group_a", "part_a", "group_b", "part_b")
+        apart = pairs if apart is None else apart.unionByName(pairs)
+    apart = materialize(apart.distinct(), f"{folder}/apart")
     units = meeting(apart.where("group_a != group_b")).unionByName(apart.where("group_a = group_b"))
     of = lambda s: placed.select(F.col("row").alias(s), F.col("group").alias(f"group_{s}"), F.col("part").alias(f"part_{s}"))
     rest = units.join(of("a"), ["group_a", "part_a"]).join(of("b"), ["group_b", "part_b"]).select(

@@ -61,6 +61,21 @@ def test_groups_equal_those_of_all_pairs(spark, percent, size):
     assert sorted(map(tuple, found.collect()), key=key) == sorted(brute_force(docs, percent, size), key=key)
 
 
+def test_copies_that_differ_too_much_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made-up texts: copies of one text, each with its own new words.
+    family, texts = [f"word{i}" for i in range(302)], []
+    for i in range(60):
+        words = list(family)
+        for place in range(20, 300, 40):
+            words[place] = f"own{i}x{place}"
+        texts.append((i, " ".join(words)))
+    compared, verified = [], jaccard.verified
+    monkeypatch.setattr(jaccard, "verified", lambda pairs, *rest: compared.append(pairs.distinct().count()) or verified(pairs, *rest))
+    found = jaccard.similar_documents(spark.createDataFrame(texts, "doc_id long, text string"), 90, 3)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i for i in range(60)}
+    assert sum(compared) <= 2 * len(texts)
+
+
 def test_empty_table(spark):
     assert jaccard.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
