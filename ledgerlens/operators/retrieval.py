@@ -56,29 +56,36 @@ def document_corpus(city_docs: DataFrame, customer_docs: DataFrame) -> DataFrame
     return city_docs.unionByName(customer_docs)
 
 
+class TokenBuckets(dict):
+    """The bucket of each token. The first ``limit`` tokens are remembered, which
+    are mostly the common ones, so that a task's memory does not grow with the
+    numbers and ids in its texts."""
+
+    def __init__(self, limit: int = 50_000):
+        self.limit = limit
+
+    def __missing__(self, token: str) -> int:
+        import hashlib
+        bucket = int(hashlib.md5(token.encode()).hexdigest()[:8], 16) % _BUCKETS
+        if len(self) < self.limit:
+            self[token] = bucket
+        return bucket
+
+
 def _hash_encoder_udf():
     from pyspark.sql.functions import pandas_udf
 
     @pandas_udf(T.ArrayType(T.FloatType()))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import hashlib
         import re
-        token = re.compile(r"[a-z0-9]+")
-        bucket_of: dict[str, int] = {}
+        token, bucket_of = re.compile(r"[a-z0-9]+"), TokenBuckets()
         for series in batches:
             out = []
             for t in series:
                 if t is None:
                     out.append(None)
                     continue
-                ids = []
-                for tok in token.findall(t.lower()):
-                    b = bucket_of.get(tok)
-                    if b is None:
-                        b = int(hashlib.md5(tok.encode()).hexdigest()[:8], 16) % _BUCKETS
-                        if len(bucket_of) < 1_000_000:
-                            bucket_of[tok] = b
-                    ids.append(b)
+                ids = [bucket_of[tok] for tok in token.findall(t.lower())]
                 counts = np.bincount(np.asarray(ids, dtype=np.int64), minlength=_BUCKETS).astype(np.float64)
                 norm = np.sqrt((counts * counts).sum())
                 out.append((counts / norm if norm > 0 else counts).astype(np.float32))
@@ -90,7 +97,7 @@ def _hash_encoder_udf():
 def embed_with_hash_encoder(docs: DataFrame, text: str = "text") -> DataFrame:
     """The default offline encoder over a table, in Arrow batches.
 
-    Each task remembers the bucket of every token it has hashed, so common
+    Each task remembers the buckets of the first tokens it has hashed, so common
     words and numbers are hashed once per task rather than once per use.
     ``vectors.hashed_token_vector`` computes the same vectors with built-in
     expressions only, but Spark evaluates its per-token lambdas without code

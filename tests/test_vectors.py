@@ -174,3 +174,10 @@ def test_question_table_takes_an_encoder(spark, data_dir):
 
     answered = jobs.answer_question_table(spark, os.path.join(data_dir, "sf0.001"), encoder=encoder)
     assert answered.where("intent = 'RAG' and answer is null").count() == 0
+
+
+def test_remembered_tokens_are_bounded():
+    buckets, kept = retrieval.TokenBuckets(), retrieval.TokenBuckets(limit=10)
+    tokens = [f"id{i}" for i in range(100_000)]
+    assert [buckets[t] for t in tokens[:1000]] == [kept[t] for t in tokens[:1000]]
+    assert len(kept) == 10 and sum(1 for t in tokens if buckets[t] >= 0) == len(tokens) and len(buckets) == 50_000
