@@ -183,11 +183,10 @@ def test_remembered_tokens_are_bounded():
     assert len(kept) == 10 and sum(1 for t in tokens if buckets[t] >= 0) == len(tokens) and len(buckets) == 50_000
 
 
-def test_vectors_are_not_shuffled_once_for_each_block(spark):
-    rng = np.random.default_rng(3)
-    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(240, 4)))]
-    q, d = (spark.createDataFrame(rows, f"{key} long, embedding array<float>") for key in ("question_id", "doc_id"))
-    found = neighbors.nearest_neighbors(q, d, 2, block_rows=10)
-    assert {r.question_id: r.doc_id for r in found.where("rank = 1").collect()} == {i: i for i in range(240)}
-    plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" in plan and "FlatMapCoGroups" not in plan
+def test_vectors_are_not_shuffled_once_for_each_block(spark, scratch_dir):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(3).normal(size=(240, 4)))]
+    neighbors.pack_vectors(spark.createDataFrame(rows, "key long, vector array<float>"), 10).write.parquet(f"{scratch_dir}/blocks")
+    blocks = spark.read.parquet(f"{scratch_dir}/blocks")
+    found = neighbors.search_blocks(blocks, blocks, 2)
+    assert {r._q: r._d for r in found.where("distance = 0").collect()} == {i: i for i in range(240)}
+    assert "FlatMapCoGroups" not in found._jdf.queryExecution().executedPlan().toString()
