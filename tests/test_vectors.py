@@ -190,3 +190,23 @@ def test_vectors_are_not_shuffled_once_for_each_block(spark, scratch_dir):
     found = neighbors.search_blocks(blocks, blocks, 2)
     assert {r._q: r._d for r in found.where("distance = 0").collect()} == {i: i for i in range(240)}
     assert "FlatMapCoGroups" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_of_vectors_grow_no_faster_than_the_tables():
+    def copied(n_queries, n_docs):
+        query_blocks, doc_blocks = neighbors.grid(n_queries, n_docs, 64)
+        return n_queries * doc_blocks + n_docs * query_blocks
+
+    assert copied(1_200_000, 1_800_000) <= 60 * copied(20_000, 30_000) * 1.1
+    assert neighbors.grid(3, 5, 64) == (1, 1) and neighbors.grid(10**7, 10, 64)[0] >= 10**7 * 64 * 8 / neighbors.QUERY_BYTES
+
+
+@pytest.mark.parametrize("scale,digits", [(1.0, None), (1.0, 3), (1e18, None)])
+def test_ordered_search_over_many_batches_keeps_the_first_of_equal_documents(scale, digits):
+    rng = np.random.default_rng(8)
+    docs, queries = (rng.integers(-2, 3, size=(n, 4)) * scale for n in (500, 40))
+    best = neighbors.OrderedSearch(queries, 5, digits)
+    for at in range(0, 500, 3):
+        best.add(docs[at:at + 3])
+    distance = ((docs - queries[:, None]) ** 2).sum(2)
+    assert best.number.tolist() == [np.lexsort((np.arange(500), d))[:5].tolist() for d in distance]
