@@ -33,7 +33,7 @@ def test_top_k_per_city_cuts_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-@pytest.mark.parametrize("name", ["nearest_summaries", "retrieve_question_context", "question_contexts"])
+@pytest.mark.parametrize("name", ["nearest_summaries", "retrieve_question_context", "question_contexts", "question_prompts"])
 def test_retrieval_never_joins_all_pairs(spark, data_dir, name):
     plan = executed_plan(getattr(retrieval, name)(spark, os.path.join(data_dir, "sf0.001")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
