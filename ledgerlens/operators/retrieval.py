@@ -15,6 +15,8 @@ from . import neighbors
 
 NO_CONTEXT = "No relevant context found."
 _BUCKETS = vec.HASH_BUCKETS
+#: Vectors that the offline encoder holds in a task.
+VECTORS_AT_ONCE = 500
 SYSTEM_PROMPT = ("You are a telecom analytics assistant. Answer using ONLY the given context. "
                  "If the answer is not in the context, say so.")
 
@@ -79,7 +81,8 @@ def _hash_encoder_udf():
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         import re
         token, bucket_of = re.compile(r"[a-z0-9]+"), TokenBuckets()
-        for series in batches:
+        # Vectors take far more room than their texts, so they leave in small pieces.
+        for series in (batch.iloc[at:at + VECTORS_AT_ONCE] for batch in batches for at in range(0, len(batch), VECTORS_AT_ONCE)):
             out = []
             for t in series:
                 if t is None:

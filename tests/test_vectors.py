@@ -210,3 +210,13 @@ def test_ordered_search_over_many_batches_keeps_the_first_of_equal_documents(sca
         best.add(docs[at:at + 3])
     distance = ((docs - queries[:, None]) ** 2).sum(2)
     assert best.number.tolist() == [np.lexsort((np.arange(500), d))[:5].tolist() for d in distance]
+
+
+def test_encoder_holds_few_vectors_at_once(spark):
+    import pandas as pd
+    texts = [None if i % 7 == 0 else f"bill {i}" for i in range(1201)]
+    pieces = list(retrieval._hash_encoder_udf().func(iter([pd.Series(texts), pd.Series([], dtype=object), pd.Series(["last"])])))
+    assert max(map(len, pieces)) <= retrieval.VECTORS_AT_ONCE and sum(map(len, pieces)) == 1202
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1)
+    got = {r.id: r.embedding for r in retrieval.embed_with_hash_encoder(rows).collect()}
+    assert [got[i] for i in range(1201)] == [None if t is None else retrieval.hash_encoder([t])[0] for t in texts]
