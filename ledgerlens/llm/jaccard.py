@@ -21,7 +21,7 @@ if it is common, else the product of the shares of its words. An entry of a set
 is one integer, the frequency class above a 56-bit hash.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -45,7 +45,7 @@ STEPS, RAREST = 4, 2.0 ** -21
 STRIDE = 250
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
-ROWS = "key string, n long, digest binary, stem binary, typical long, prefix array<long>, rest binary"
+ROWS = "key string, mark long, n long, digest binary, stem binary, typical long, sketch binary, prefix array<long>"
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -139,52 +139,58 @@ def similar(n_a: Column, n_b: Column, percent: int) -> Column:
     return (100 * n_a >= percent * n_b) & (100 * n_b >= percent * n_a)
 
 
-def distinct_entries(data: bytes, kind: str) -> np.ndarray:
-    """The sorted entries in ``data``, with equal ones numbered apart."""
-    entries = np.frombuffer(data, dtype=kind)
-    if kind == "<u8":
-        return entries
-    return entries.astype(np.int64) << 32 | np.arange(len(entries)) - np.searchsorted(entries, entries)
+def sketched(entries: np.ndarray) -> bytes:
+    """About one bit for each entry of a set: which of as many slots hold an odd
+    number of them. Two sketches differ in no more bits than their sets do in
+    entries."""
+    slots = 1 << max(len(entries).bit_length() - 1, 3)
+    held = np.bincount((entries & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+    return np.packbits(held & 1, bitorder="little").tobytes()
 
 
-def verified(pairs: DataFrame, rows: DataFrame, percent: int, folder: str) -> DataFrame:
+def least_difference(one: bytes, other: bytes) -> int:
+    """How many entries are in only one of two sets, at least, by their sketches."""
+    one, other = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    # Slots go by the last bits of an entry, so a longer sketch folds onto a shorter one.
+    other = np.bitwise_xor.reduce(other.reshape(-1, len(one)), axis=0)
+    return int(np.bitwise_count(one ^ other).sum())
+
+
+def verified(pairs: DataFrame, rows: DataFrame, whole_sets: Callable[[DataFrame], DataFrame], percent: int,
+             folder: str) -> DataFrame:
     """The distinct ``(a, b)`` of ``pairs`` whose whole sets are similar.
 
-    Pairs are screened first by 16 bits of each entry, which shows at least as
-    many entries in common as there are, at a quarter of the size.
+    Pairs are screened first by the sketches of their sets. Whole sets are far
+    larger than the texts, so they are not stored with ``rows``: ``whole_sets``
+    makes those of the pairs that are similar or nearly so from their texts.
     """
-    pairs = materialize(pairs.distinct(), f"{folder}/pairs")
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), f"{folder}/wanted")
+    def both_sides(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        of = lambda side: sets.select(*[F.col(c).alias(side if c == "row" else f"{c}_{side}") for c in sets.columns])
+        return pairs.join(of("a"), "a").join(of("b"), "b")
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def screen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), STRIDE):
-                part = batch[at:at + STRIDE]
-                whole = [np.append(head, np.frombuffer(rest, dtype="<i8")) for head, rest in zip(part["prefix"], part["rest"])]
-                yield pd.DataFrame({"row": part["row"], "whole": [own.astype("<i8").tobytes() for own in whole],
-                                    "sketch": [np.sort(own.astype("<u2")).tobytes() for own in whole]})
+            apart = np.fromiter(map(least_difference, batch["sketch_a"], batch["sketch_b"]), dtype=np.int64, count=len(batch))
+            yield batch.loc[apart * (100 + percent) <= (100 - percent) * (batch["n_a"] + batch["n_b"]), ["a", "b"]]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            linked = []
+            for one, other in zip(batch["whole_a"], batch["whole_b"]):
+                one, other = np.frombuffer(one, dtype="<u8"), np.frombuffer(other, dtype="<u8")
+                place = np.minimum(np.searchsorted(other, one), len(other) - 1)
+                both = int((other[place] == one).sum())
+                linked.append(100 * both >= percent * (len(one) + len(other) - both))
+            yield batch.loc[linked, ["a", "b"]]
 
     with small_batches(rows.sparkSession):
-        sets = materialize(rows.select("row", "prefix", "rest").join(wanted, "row", "left_semi")
-                           .mapInPandas(sketch, "row long, whole binary, sketch binary"), f"{folder}/sets")
-
-    def compare(kind: str):
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                linked = []
-                for one, other in zip(batch["set_a"], batch["set_b"]):
-                    one, other = distinct_entries(one, kind), distinct_entries(other, kind)
-                    place = np.minimum(np.searchsorted(other, one), len(other) - 1)
-                    both = int((other[place] == one).sum())
-                    linked.append(100 * both >= percent * (len(one) + len(other) - both))
-                yield batch.loc[linked, ["a", "b"]]
-        return run
-
-    for column, kind in (("sketch", "<u2"), ("whole", "<u8")):
-        of = lambda side: sets.select(F.col("row").alias(side), F.col(column).alias(f"set_{side}"))
-        with small_batches(rows.sparkSession):
-            pairs = materialize(pairs.join(of("a"), "a").join(of("b"), "b").mapInPandas(compare(kind), "a long, b long"), f"{folder}/{column}")
-    return pairs
+        pairs = materialize(both_sides(pairs.distinct(), rows.select("row", "n", "sketch")).mapInPandas(screen, "a long, b long"), f"{folder}/pairs")
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+        wanted = materialize(rows.select("row", "mark", "digest").join(ends, "row", "left_semi"), f"{folder}/wanted")
+        # Rows that occur several times in the table have one mark.
+        sets = materialize(whole_sets(wanted.select("mark").distinct()).dropDuplicates(["digest"])
+                           .join(wanted.select("row", "digest"), "digest").select("row", "whole"), f"{folder}/sets")
+        return materialize(both_sides(pairs, sets).mapInPandas(compare, "a long, b long"), f"{folder}/links")
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, doc_id: str = "doc_id",
@@ -199,18 +205,28 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, doc_
     empty set and no links.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "jaccard")
-    texts = docs.select(F.col(f"`{doc_id}`").cast("string").alias("key"), F.col(f"`{text}`").alias("text"))
+    texts = (docs.select(F.col(f"`{doc_id}`").cast("string").alias("key"), F.col(f"`{text}`").alias("text"))
+             .withColumn("mark", F.xxhash64("key", "text")))
     shares = spark.sparkContext.broadcast(common_shares(texts.select("text"), shingle, f"{folder}/counts"))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), STRIDE):
                 part, out = batch[at:at + STRIDE], []
-                for key, own in zip(part["key"], Shingles(list(part["text"]), shingle).entries(shares.value)):
+                for key, mark, own in zip(part["key"], part["mark"], Shingles(list(part["text"]), shingle).entries(shares.value)):
                     data, head = own.astype("<u8").tobytes(), prefix_size(len(own), percent)
-                    out.append((key, len(own), xxhash.xxh3_128_digest(data), xxhash.xxh3_128_digest(data[:8 * head], len(own)),
-                                int(own[head - 1] >> np.uint64(1)) if head else 0, own[:head].view(np.int64), data[8 * head:]))
-                yield pd.DataFrame(out, columns=["key", "n", "digest", "stem", "typical", "prefix", "rest"])
+                    out.append((key, mark, len(own), xxhash.xxh3_128_digest(data), xxhash.xxh3_128_digest(data[:8 * head], len(own)),
+                                int(own[head - 1] >> np.uint64(1)) if head else 0, sketched(own), own[:head].view(np.int64)))
+                yield pd.DataFrame(out, columns=["key", "mark", "n", "digest", "stem", "typical", "sketch", "prefix"])
+
+    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), STRIDE):
+                own = [e.astype("<u8").tobytes() for e in Shingles(list(batch["text"][at:at + STRIDE]), shingle).entries(shares.value)]
+                yield pd.DataFrame({"digest": list(map(xxhash.xxh3_128_digest, own)), "whole": own})
+
+    whole_sets = lambda marks: (texts.join(marks, "mark", "left_semi").select("text")
+                                .mapInPandas(whole, "digest binary, whole binary"))
 
     with small_batches(spark):
         rows = materialize(texts.mapInPandas(sets, ROWS).withColumn("row", F.monotonically_increasing_id()), f"{folder}/rows")
@@ -245,7 +261,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, doc_
                      .where("group_a != group_b").select("group_a", "group_b").distinct())
              .select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
              .unionByName(members.where("row != group").select(F.col("row").alias("a"), F.col("group").alias("b"))))
-    links = verified(pairs, rows, percent, f"{folder}/typical")
+    links = verified(pairs, rows, whole_sets, percent, f"{folder}/typical")
     roots = connected_components(links)
 
     # Members of one group and component stay together from here on.
@@ -280,7 +296,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, shingle: int = 5, doc_
     of = lambda s: placed.select(F.col("row").alias(s), F.col("group").alias(f"group_{s}"), F.col("part").alias(f"part_{s}"))
     rest = units.join(of("a"), ["group_a", "part_a"]).join(of("b"), ["group_b", "part_b"]).select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    roots = connected_components(links.unionByName(verified(rest, rows, percent, f"{folder}/rest")))
+    roots = connected_components(links.unionByName(verified(rest, rows, whole_sets, percent, f"{folder}/rest")))
 
     rooted = (classes.join(roots, F.col("row") == F.col("node"), "left").select("digest", F.coalesce("root", "row").alias("root")))
     kind = docs.schema[doc_id].dataType

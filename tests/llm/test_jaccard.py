@@ -1,6 +1,7 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from ledgerlens.llm import jaccard
@@ -86,3 +87,32 @@ def test_rare_ngrams_come_first(spark, scratch_dir):
     own = next(jaccard.Shingles(["of the and of rare1 word1 pair1"], 3).entries(shares))
     common = set(next(jaccard.Shingles(["of the and of"], 3).entries(shares)).tolist())
     assert len(own) == 5 and set(own[-2:].tolist()) == common
+
+
+def test_sketches_differ_no_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    for n in (1, 5, 40, 700, 9000):
+        one = np.unique(rng.integers(0, 2 ** 63, n, dtype=np.uint64))
+        for share in (0, 0.01, 0.08, 0.5, 1):
+            new = rng.integers(0, 2 ** 63, int(share * n), dtype=np.uint64)
+            other = np.unique(np.append(one[:len(one) - len(new) // 2], new))
+            apart, seen = len(np.setxor1d(one, other)), jaccard.least_difference(jaccard.sketched(one), jaccard.sketched(other))
+            assert seen <= apart and (seen > min(apart, n) / 4 or apart < 8)
+
+
+def test_whole_sets_are_stored_only_for_pairs_that_may_be_linked(spark, monkeypatch):
+    # Made-up texts: those of a family share over half of their words, and only two are near copies.
+    texts = [" ".join([f"rare{family}x{i}" for i in range(150)] + [f"own{family}x{j}x{i}" for i in range(100)])
+             for family in range(20) for j in range(4)]
+    texts += [texts[0] + " more"]
+    stored, calls, materialize, verified = {}, [], jaccard.materialize, jaccard.verified
+    monkeypatch.setattr(jaccard, "materialize", lambda df, path: stored.setdefault(path, materialize(df, path)))
+    monkeypatch.setattr(jaccard, "verified", lambda *own: calls.append(own) or verified(*own))
+    jaccard.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 90, 3)
+    _, rows, *others, folder = calls[0]
+    ids = rows.select("row")  # all pairs of rows are candidates
+    pairs = ids.withColumnRenamed("row", "a").crossJoin(ids.withColumnRenamed("row", "b")).where("a < b")
+    assert verified(pairs, rows, *others, f"{folder}-all").count() == 1
+    assert stored[f"{folder}-all/sets"].count() == 2
+    # The first entries of each set are all that is kept of the others.
+    assert rows.selectExpr("max(size(prefix))").first()[0] < 50 and "rest" not in rows.columns
